@@ -14,6 +14,8 @@ selects are computed: Catalyst prunes unused window and aggregate expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,17 +78,19 @@ def read_snapshot(spark, path: str) -> DataFrame:
                      F.col("_metadata.row_index").alias(ROW_COL))
 
 
-def index_records(records: DataFrame, order: tuple[str, str] = (FILE_COL, ROW_COL),
+def index_records(records: DataFrame, order: Sequence[str] = (FILE_COL, ROW_COL),
+                  block: Sequence[Column] | None = None,
                   block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``main_id`` and every list's first slot to records in ``order``.
 
-    ``order`` is (file, row within the file); together they must be unique. Blocks
-    are (file, row // block_rows), so each block holds at most ``block_rows`` records.
+    ``order`` is (file, row within the file) and must be unique. The default blocks
+    are (file, row // block_rows), so each holds at most ``block_rows`` records; pass
+    ``block`` for another bounded grouping that is monotone in ``order``.
     """
-    file_col, row_col = order
     counts: dict[str, Column] = {"main_id": F.lit(1)}
     for name, leaf in _SIZE_LEAF.items():
         counts[name] = list_slots(F.col(leaf))
     counts["resource_start"] = record_resource_slots()
-    block = [F.col(file_col), F.floor(F.col(row_col) / F.lit(block_rows))]
-    return prefix_offsets(records, [file_col, row_col], block, counts)
+    if block is None:
+        block = [F.col(order[0]), F.floor(F.col(order[-1]) / F.lit(block_rows))]
+    return prefix_offsets(records, list(order), block, counts)

@@ -18,18 +18,23 @@ from vitrine.operators.relational import drop_incomplete
 from vitrine.schemas import FT, IX, MEDIA
 
 
-def main_table(records: DataFrame) -> DataFrame:
-    """One row per record with its top-level fields; creation time as a timestamp."""
-    return records.select(
-        "id",
+def main_columns() -> list[Column]:
+    """The columns of ``main_table`` as expressions over a record."""
+    return [
+        F.col("id"),
         F.col("unitCode").alias("unitcode"),
-        "type",
-        "url",
-        "hash",
+        F.col("type"),
+        F.col("url"),
+        F.col("hash"),
         F.col("docSignature").alias("docsignature"),
         epoch_to_timestamp("timestamp").alias("timestamp"),
         F.col("lastTimeUpdated").alias("lasttimeupdated"),
-    )
+    ]
+
+
+def main_table(records: DataFrame) -> DataFrame:
+    """One row per record with its top-level fields; creation time as a timestamp."""
+    return records.select(*main_columns())
 
 
 def identifier_of() -> Column:

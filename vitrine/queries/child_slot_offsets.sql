@@ -10,7 +10,7 @@ s AS (
     greatest(coalesce(len(content.freetext.creditLine), 0), 1) AS n_credit,
     greatest(coalesce(len(content.descriptiveNonRepeating.online_media.media), 0), 1) AS n_media,
     greatest(coalesce(list_sum(list_transform(content.descriptiveNonRepeating.online_media.media,
-        x -> greatest(coalesce(len(x.resources), 0), 1))), 0), 1) AS n_res
+        lambda x: greatest(coalesce(len(x.resources), 0), 1))), 0), 1) AS n_res
   FROM r
 )
 SELECT main_id,
