@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import list_slots
 from vitrine.operators.ordinals import BLOCK_ROWS, prefix_offsets
 from vitrine.schemas import FT, MEDIA, RECORD_SCHEMA
+from vitrine.session import ensure_checkpoint_dir
 
 FILE_COL = "_file"
 ROW_COL = "_row"
@@ -78,6 +79,17 @@ def read_snapshot(spark, path: str) -> DataFrame:
                      F.col("_metadata.row_index").alias(ROW_COL))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Queries that build several tables from one indexing use this, so the numbering
+    runs once and every table is a narrow projection of files; the checkpoint also
+    cuts the lineage, so a lost executor re-reads files instead of recomputing.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def index_records(records: DataFrame, order: Sequence[str] = (FILE_COL, ROW_COL),
                   block: Sequence[Column] | None = None,
                   block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -24,7 +24,7 @@ class ItemKeyError(ValueError):
 
 
 def refresh_items(spark: SparkSession, records: DataFrame, target: str,
-                  run_id: str | None = None) -> DataFrame:
+                  run_id: str | None = None, staged: DataFrame | None = None) -> DataFrame:
     """Recreate the item table keyed by (identifier, media_url).
 
     The items are staged first and their key checked; a null or repeated key fails
@@ -35,7 +35,7 @@ def refresh_items(spark: SparkSession, records: DataFrame, target: str,
     """
     run_id = run_id or new_run_id()
     root = target.rstrip("/")
-    staged = stage_indexed(spark, records, f"{root}/_staging/run={run_id}/indexed")
+    staged = stage_indexed(spark, records, f"{root}/_staging/run={run_id}/indexed", staged)
     items_stage = f"{root}/_staging/run={run_id}/items"
     write_version(im.media_items(staged, staged), items_stage)
     items = spark.read.parquet(items_stage)

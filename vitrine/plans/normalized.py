@@ -20,7 +20,8 @@ from vitrine.schemas import NORMALIZED_ORDER, NORMALIZED_SPECS
 
 
 def refresh_normalized(spark: SparkSession, records: DataFrame, target: str,
-                       on_violation: str = "quarantine", run_id: str | None = None) -> DataFrame:
+                       on_violation: str = "quarantine", run_id: str | None = None,
+                       staged: DataFrame | None = None) -> DataFrame:
     """Build the eight tables, settle their constraints parents first, write loaded
     rows and set-aside rows (``<target>/_quarantine/<table>``), and publish the eight
     tables together once all are written. With ``on_violation='fail'`` any violation
@@ -33,7 +34,7 @@ def refresh_normalized(spark: SparkSession, records: DataFrame, target: str,
     root = target.rstrip("/")
     for name in NORMALIZED_ORDER:
         create_table(spark, f"{root}/_empty/{name}", NORMALIZED_SPECS[name], reset=True)
-    staged = stage_indexed(spark, records, f"{root}/_staging/run={run_id}/indexed")
+    staged = stage_indexed(spark, records, f"{root}/_staging/run={run_id}/indexed", staged)
     built = nm.build_all(staged, staged)
     loaded_paths: dict[str, str] = {}
     quarantine_paths: dict[str, str] = {}

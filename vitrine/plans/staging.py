@@ -8,11 +8,15 @@ from vitrine.models.indexed import START_COLUMNS, index_records
 from vitrine.schemas import RECORD_COLUMNS
 
 
-def stage_indexed(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
+def stage_indexed(spark: SparkSession, records: DataFrame, path: str,
+                  staged: DataFrame | None = None) -> DataFrame:
     """Index the records and write them with their ids to ``path``; return the staged
     table. Every model table of the run is then a narrow projection of it, and the
     write cuts the lineage, so a lost executor re-reads staged files instead of
-    recomputing the numbering."""
+    recomputing the numbering. ``staged`` is an indexed table staged earlier in the
+    same run, reused as is."""
+    if staged is not None:
+        return staged
     indexed = index_records(records).select(*RECORD_COLUMNS, *START_COLUMNS)
     indexed.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

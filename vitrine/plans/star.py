@@ -29,7 +29,7 @@ STAR_TABLES = (*STAR_DIMENSIONS, "fact_artifact")
 
 def refresh_star(spark: SparkSession, records: DataFrame, target: str, keep_main_id: bool = False,
                  max_chars: int | None = star.TEXT_CHARS, width: int | None = None,
-                 run_id: str | None = None) -> DataFrame:
+                 run_id: str | None = None, staged: DataFrame | None = None) -> DataFrame:
     """Build the dimensions and the fact, write each with its declared types (the fact
     clustered by id and sorted by main_id, invty_desc_id, notes_id) and publish the
     nine together once all are written.
@@ -43,7 +43,7 @@ def refresh_star(spark: SparkSession, records: DataFrame, target: str, keep_main
     """
     run_id = run_id or new_run_id()
     root = target.rstrip("/")
-    staged = stage_indexed(spark, records, f"{root}/_staging/run={run_id}/indexed")
+    staged = stage_indexed(spark, records, f"{root}/_staging/run={run_id}/indexed", staged)
     tables = star.dimensions(staged, staged, max_chars=max_chars)
     tables["fact_artifact"] = star.fact_artifact(staged, staged)
     paths: dict[str, str] = {}

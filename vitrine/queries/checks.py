@@ -13,6 +13,7 @@ from vitrine.operators.constraints import (
     not_null_counts,
     settle,
 )
+from vitrine.models.indexed import index_records, materialize
 from vitrine.queries import snapshot
 from vitrine.schemas import NORMALIZED_ORDER, NORMALIZED_SPECS
 
@@ -25,7 +26,8 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return nm.build_all(snapshot(spark, tables_dir))
+    idx = materialize(index_records(snapshot(spark, tables_dir)))
+    return nm.build_all(idx, idx)
 
 
 def normalized_not_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,13 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.models import items as im
 from vitrine.operators.constraints import check_primary_key
 from vitrine.operators.profiling import distinct_counts, null_counts
+from vitrine.models.indexed import index_records, materialize
 from vitrine.queries import read, snapshot
 from vitrine.schemas import ITEM_KEY
 
 
+def indexed_snapshot(spark: SparkSession, tables_dir: str):
+    """The records with their ids, computed once: the item tables read them several times."""
+    return materialize(index_records(snapshot(spark, tables_dir)))
+
+
+def _items(spark: SparkSession, tables_dir: str):
+    idx = indexed_snapshot(spark, tables_dir)
+    return im.media_items(idx, idx)
+
+
 def object_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per inventory number: each physical-description slot paired with each name entry."""
-    return im.object_profile(snapshot(spark, tables_dir))
+    idx = indexed_snapshot(spark, tables_dir)
+    return im.object_profile(idx, idx)
 
 
 def media_renditions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,41 +35,43 @@ def media_renditions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def media_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The key-value items: one per distinct media URL."""
-    return im.media_items(snapshot(spark, tables_dir))
+    return _items(spark, tables_dir)
 
 
 def positional_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Renditions and profiles paired by position, as text."""
-    return im.positional_items(snapshot(spark, tables_dir))
+    idx = indexed_snapshot(spark, tables_dir)
+    return im.positional_items(idx, idx)
 
 
 def shared_media_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URLs shared by renditions of several records, and the record whose item keeps each."""
-    return im.shared_media_urls(snapshot(spark, tables_dir))
+    idx = indexed_snapshot(spark, tables_dir)
+    return im.shared_media_urls(idx, idx)
 
 
 def export_item_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each item as one JSON document of its non-null attributes."""
-    return im.item_documents(im.media_items(snapshot(spark, tables_dir)))
+    return im.item_documents(_items(spark, tables_dir))
 
 
 def delete_items_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The items left after removing those named by the delete requests."""
-    items = im.media_items(snapshot(spark, tables_dir))
+    items = _items(spark, tables_dir)
     left = im.remaining_items(items, read(spark, tables_dir, "item_deletes"))
     return left.select("identifier", "media_url", "id")
 
 
 def item_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item keys with a null part or held by more than one item."""
-    return check_primary_key(im.media_items(snapshot(spark, tables_dir)), list(ITEM_KEY))
+    return check_primary_key(_items(spark, tables_dir), list(ITEM_KEY))
 
 
 def item_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls per item attribute."""
-    return null_counts(im.media_items(snapshot(spark, tables_dir)))
+    return null_counts(_items(spark, tables_dir))
 
 
 def item_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct non-null values per item attribute."""
-    return distinct_counts(im.media_items(snapshot(spark, tables_dir)))
+    return distinct_counts(_items(spark, tables_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.models import normalized as nm
-from vitrine.models.indexed import FILE_COL, ROW_COL, START_COLUMNS, index_records
+from vitrine.models.indexed import FILE_COL, ROW_COL, START_COLUMNS, index_records, materialize
 from vitrine.operators.nested import flatten_struct
 from vitrine.operators.profiling import approx_distinct_counts, distinct_counts
 from vitrine.operators.relational import preview
@@ -67,8 +67,8 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from vitrine.models import items as im
     from vitrine.models import star
     from vitrine.operators.profiling import table_sizes
-    recs = snapshot(spark, tables_dir)
-    idx = index_records(recs)
+    idx = materialize(index_records(snapshot(spark, tables_dir)))
+    recs = idx
     tables = nm.build_all(recs, idx)
     tables.update(star.dimensions(recs, idx))
     tables["fact_artifact"] = star.fact_artifact(recs, idx)

@@ -41,7 +41,8 @@ def _loose(dt):
 # unitCode is its own field; the parsed struct is then cast (by position) to names
 # that differ in more than case, so both can be referenced.
 PARSE_SCHEMA = StructType([*_loose(RECORD_SCHEMA).fields, StructField("unitcode", StringType())])
-_PARSED = StructType([*_loose(RECORD_SCHEMA).fields, StructField("unit_code_lower", StringType())])
+PARSED_SCHEMA = StructType([*_loose(RECORD_SCHEMA).fields,
+                            StructField("unit_code_lower", StringType())])
 
 
 def without_bom(line: Column) -> Column:
@@ -57,26 +58,35 @@ def is_blank(line: Column) -> Column:
     return stripped(line) == F.lit("")
 
 
-def is_json_object(line: Column) -> Column:
-    """True when the trimmed text is, as a whole, exactly one strict JSON object.
+def parse_object(text: Column, schema: StructType) -> Column:
+    """Parse stripped text as exactly one strict JSON object; null when it is not one.
 
-    Wrapping the text in brackets makes the parser reject trailing text (a second
-    object, a stray brace); the one element must then be an object.
+    The text is wrapped in brackets and parsed as an array of records in one pass:
+    trailing text (a second object, a stray brace) makes the array invalid, a
+    non-object element (``null``, a number, an array) fails or is null, and the
+    array must hold exactly one element.
     """
-    text = stripped(line)
-    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(StringType()),
-                           _STRICT)
-    return (F.coalesce(F.size(as_array), F.lit(0)) == 1) & F.json_object_keys(text).isNotNull() \
-        & text.startswith("{")
-
-
-def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``kind``: ``blank``, ``record`` or ``malformed``."""
-    line = F.col(line_col)
-    kind = (F.when(line.isNull() | is_blank(line), F.lit("blank"))
-            .when(is_json_object(line), F.lit("record"))
+    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), _STRICT)
+    return F.when(F.size(as_array) == 1, F.get(as_array, 0))
+
+
+def is_json_object(line: Column) -> Column:
+    """True when the trimmed line is, as a whole, exactly one strict JSON object."""
+    return parse_object(stripped(line), StructType([])).isNotNull()
+
+
+def classify_lines(lines: DataFrame, line_col: str = "line",
+                   schema: StructType | None = None) -> DataFrame:
+    """Add ``kind`` (``blank``, ``record`` or ``malformed``); with ``schema`` also
+    ``_parsed``, the record parsed with it, in the same single parse."""
+    text = lines.withColumn("_text", stripped(F.col(line_col)))
+    parsed = parse_object(F.col("_text"), schema if schema is not None else StructType([]))
+    text = text.withColumn("_parsed", parsed)
+    kind = (F.when(F.col("_text").isNull() | (F.col("_text") == ""), F.lit("blank"))
+            .when(F.col("_parsed").isNotNull(), F.lit("record"))
             .otherwise(F.lit("malformed")))
-    return lines.withColumn("kind", kind)
+    out = text.withColumn("kind", kind).drop("_text")
+    return out if schema is not None else out.drop("_parsed")
 
 
 def record_file_lines(lines: DataFrame, suffix: str = ".txt") -> DataFrame:
@@ -101,7 +111,7 @@ def delivery_file_receipts(lines: DataFrame, suffix: str = ".txt") -> DataFrame:
     )
 
 
-def _conform(parsed: Column) -> list[Column]:
+def conform_parsed(parsed: Column) -> list[Column]:
     """Parsed text fields back to the record types."""
     p = parsed
 
@@ -145,10 +155,10 @@ def read_delivery_records(lines: DataFrame, suffix: str = ".txt") -> DataFrame:
     unknown fields are ignored and numbers sent as text are cast. Each record
     carries ``_file`` and ``_row`` (the file key and line number) as its order.
     """
-    classified = classify_lines(record_file_lines(lines, suffix))
+    classified = classify_lines(record_file_lines(lines, suffix), schema=PARSE_SCHEMA)
     recs = classified.filter(F.col("kind") == "record")
-    parsed = F.from_json(stripped(F.col("line")), PARSE_SCHEMA).cast(_PARSED)
-    return recs.select(*_conform(parsed),
+    parsed = F.col("_parsed").cast(PARSED_SCHEMA)
+    return recs.select(*conform_parsed(parsed),
                        F.col("file_key").alias(FILE_COL), F.col("line_no").alias(ROW_COL))
 
 

@@ -1,0 +1 @@
+"""Incremental ingest of delivery lines with Structured Streaming."""
