@@ -15,12 +15,14 @@ from vitrine.models.indexed import FILE_COL, ROW_COL
 from vitrine.schemas import RECORD_COLUMNS
 
 
-def latest_versions(records: DataFrame, order: tuple[str, ...] = (FILE_COL, ROW_COL)) -> DataFrame:
-    """Per non-null id, its latest row: ``id``, ``updated``, ``hash`` and ``_v`` (the row)."""
+def latest_versions(records: DataFrame, order: tuple[str, ...] = (FILE_COL, ROW_COL),
+                    carry: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
+    """Per non-null id, its latest row: ``id``, ``updated``, ``hash`` and ``_rec`` (the
+    ``carry`` columns of that row)."""
     rank = F.struct(F.col("lastTimeUpdated").isNotNull().alias("_has"),
                     F.col("lastTimeUpdated").alias("_ltu"),
                     *[F.col(c) for c in order],
-                    F.struct(*RECORD_COLUMNS).alias("_rec"))
+                    F.struct(*carry).alias("_rec"))
     best = records.filter(F.col("id").isNotNull()).groupBy("id").agg(F.max(rank).alias("_v"))
     return best.select("id", F.col("_v._ltu").alias("updated"),
                        F.col("_v._rec.hash").alias("hash"), F.col("_v._has").alias("_has"),
@@ -30,10 +32,10 @@ def latest_versions(records: DataFrame, order: tuple[str, ...] = (FILE_COL, ROW_
 def record_changes(snapshot: DataFrame, delivery: DataFrame) -> DataFrame:
     """Classify each delivered id against the snapshot: ``new`` (unknown id),
     ``unchanged`` (same hash), ``newer`` (delivery not older) or ``late``."""
-    snap = latest_versions(snapshot).select(
+    snap = latest_versions(snapshot, carry=("hash",)).select(
         "id", F.col("updated").alias("snapshot_updated"), F.col("hash").alias("_shash"),
         F.col("_has").alias("_shas"))
-    dlv = latest_versions(delivery).select(
+    dlv = latest_versions(delivery, carry=("hash",)).select(
         "id", F.col("updated").alias("delivery_updated"), F.col("hash").alias("_dhash"),
         F.col("_has").alias("_dhas"))
     j = dlv.join(snap, "id", "left")
