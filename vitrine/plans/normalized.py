@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.models import normalized as nm
 from vitrine.operators.constraints import settle_table
+from vitrine.plans.concurrent import run_all
 from vitrine.plans.staging import stage_indexed
 from vitrine.sources.tables import (
     conform,
@@ -18,6 +20,10 @@ from vitrine.sources.tables import (
 )
 from vitrine.schemas import NORMALIZED_ORDER, NORMALIZED_SPECS
 
+# Tables whose parents are all in earlier levels.
+SETTLE_LEVELS = (("main_table",), ("item_description", "media", "origin"),
+                 ("obj_type", "physical_description", "history", "media_resource"))
+
 
 def refresh_normalized(spark: SparkSession, records: DataFrame, target: str,
                        on_violation: str = "quarantine", run_id: str | None = None,
@@ -32,30 +38,40 @@ def refresh_normalized(spark: SparkSession, records: DataFrame, target: str,
     """
     run_id = run_id or new_run_id()
     root = target.rstrip("/")
-    for name in NORMALIZED_ORDER:
-        create_table(spark, f"{root}/_empty/{name}", NORMALIZED_SPECS[name], reset=True)
+    run_all({name: (lambda n=name: create_table(spark, f"{root}/_empty/{n}",
+                                                NORMALIZED_SPECS[n], reset=True))
+             for name in NORMALIZED_ORDER})
     staged = stage_indexed(spark, records, f"{root}/_staging/run={run_id}/indexed", staged)
     built = nm.build_all(staged, staged)
     loaded_paths: dict[str, str] = {}
     quarantine_paths: dict[str, str] = {}
     loaded: dict[str, DataFrame] = {}
-    for name in NORMALIZED_ORDER:
+
+    def settle_and_write(name: str) -> None:
         spec = NORMALIZED_SPECS[name]
-        # Parents are read back from their written version, so a child's check starts
-        # from files rather than from the whole chain of earlier checks.
-        tagged = settle_table(built[name], spec, loaded)
-        qpath = f"{root}/_quarantine/{name}/run={run_id}"
-        write_version(tagged.filter(F.col("_reason").isNotNull())
-                      .withColumnRenamed("_reason", "reason"), qpath)
-        quarantine_paths[name] = qpath
-        if on_violation == "fail" and spark.read.parquet(qpath).count() > 0:
-            raise ValueError(f"{name}: rows break the declared constraints; see {qpath}")
-        lpath = version_path(root, name, run_id)
-        write_version(conform(tagged.filter(F.col("_reason").isNull()), spec), lpath)
-        loaded_paths[name] = lpath
-        loaded[name] = spark.read.parquet(lpath)
-    publish(spark, root, run_id, loaded_paths)
-    return load_report(spark, loaded_paths, quarantine_paths)
+        # Both writes read the settled rows; keep them rather than settle twice.
+        tagged = settle_table(built[name], spec, loaded).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            qpath = f"{root}/_quarantine/{name}/run={run_id}"
+            write_version(tagged.filter(F.col("_reason").isNotNull())
+                          .withColumnRenamed("_reason", "reason"), qpath)
+            quarantine_paths[name] = qpath
+            if on_violation == "fail" and spark.read.parquet(qpath).count() > 0:
+                raise ValueError(f"{name}: rows break the declared constraints; see {qpath}")
+            lpath = version_path(root, name, run_id)
+            write_version(conform(tagged.filter(F.col("_reason").isNull()), spec), lpath)
+            loaded_paths[name] = lpath
+        finally:
+            tagged.unpersist()
+
+    # Parents settle before children; tables of one level are independent. Children
+    # check against their parents' written versions, so each check starts from files.
+    for level in SETTLE_LEVELS:
+        run_all({name: (lambda n=name: settle_and_write(n)) for name in level})
+        for name in level:
+            loaded[name] = spark.read.parquet(loaded_paths[name])
+    publish(spark, root, run_id, {n: loaded_paths[n] for n in NORMALIZED_ORDER})
+    return load_report(spark, {n: loaded_paths[n] for n in NORMALIZED_ORDER}, quarantine_paths)
 
 
 def load_report(spark: SparkSession, loaded: dict[str, str],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import char_length
 from vitrine.models import star
+from vitrine.plans.concurrent import run_all
 from vitrine.plans.staging import stage_indexed
 from vitrine.schemas import (
     FACT_DIST_KEY,
@@ -48,7 +49,8 @@ def refresh_star(spark: SparkSession, records: DataFrame, target: str, keep_main
     tables["fact_artifact"] = star.fact_artifact(staged, staged)
     paths: dict[str, str] = {}
     rejected: dict[str, str] = {}
-    for name in STAR_TABLES:
+
+    def write_table(name: str) -> None:
         spec = STAR_SPECS[name]
         df = conform(tables[name], spec)
         limit = spec.max_chars.get("content") if width is not None else None
@@ -66,6 +68,10 @@ def refresh_star(spark: SparkSession, records: DataFrame, target: str, keep_main
         else:
             write_version(df, path)
         paths[name] = path
+
+    # The nine tables are independent: their writes run side by side.
+    run_all({name: (lambda n=name: write_table(n)) for name in STAR_TABLES})
+    paths = {name: paths[name] for name in STAR_TABLES}
     publish(spark, root, run_id, paths)
     return star_report(spark, paths, rejected)
 

@@ -28,12 +28,12 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def reference_sql(name: str) -> str | None:
+def duckdb_statement(name: str) -> str | None:
     """The DuckDB statement that states what query ``name`` returns, if there is one."""
     f = resources.files(__package__).joinpath(f"{name}.sql")
     return f.read_text() if f.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_statement_names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))
