@@ -95,3 +95,15 @@ def test_normalized_tables_have_declared_columns(recs):
     from vitrine.schemas import NORMALIZED_SPECS
     for name, df in nm.build_all(recs).items():
         assert df.columns == NORMALIZED_SPECS[name].column_names, name
+
+
+def test_item_deletes_publish_a_new_version(spark, recs, scratch):
+    refresh_items(spark, recs, scratch)
+    before = published_paths(spark, scratch)["items"]
+    deletes = spark.createDataFrame([("A0", "u2")], "identifier string, media_url string")
+    from vitrine.plans.items import apply_item_deletes
+    left = apply_item_deletes(spark, scratch, deletes)
+    assert sorted(r.media_url for r in left.collect()) == ["u1", "u3"]
+    after = published_paths(spark, scratch)
+    assert after["items"] != before and "items_documents" in after
+    assert spark.read.parquet(before).count() == 3

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import epoch_to_timestamp, first_content, first_element
 from vitrine.models.indexed import index_records, medium_resource_offset
+from vitrine.operators.nested import with_child_ids
 from vitrine.operators.relational import drop_incomplete
 from vitrine.schemas import FT, IX, MEDIA
 
@@ -53,23 +54,10 @@ def item_description(records: DataFrame) -> DataFrame:
     )
 
 
-def explode_slots(indexed: DataFrame, list_path: str, start_col: str, id_name: str,
-                  keep: dict[str, Column]) -> DataFrame:
-    """One row per slot of a list: element j of a record gets ``start + j``; a record
-    without elements gives one placeholder row whose element ``_el`` is null."""
-    return indexed.select(
-        *[c.alias(n) for n, c in keep.items()], F.col(start_col),
-        F.posexplode_outer(F.col(list_path)).alias("_pos", "_el"),
-    ).select(
-        (F.col(start_col) + F.coalesce(F.col("_pos"), F.lit(0))).alias(id_name),
-        *keep, "_el",
-    )
-
-
 def _labelled(indexed: DataFrame, list_path: str, start_col: str, id_name: str,
               label_name: str, content_name: str) -> DataFrame:
-    rows = explode_slots(indexed, list_path, start_col, id_name,
-                         {"identifier": identifier_of()})
+    rows = with_child_ids(indexed, list_path, start_col, id_name,
+                          {"identifier": identifier_of()})
     return rows.select(id_name, "identifier",
                        F.col("_el.label").alias(label_name),
                        F.col("_el.content").alias(content_name))

@@ -71,3 +71,19 @@ def explode_nested(df: DataFrame, outer: str, inner: str, keep: Sequence[str]) -
     first = df.select(*keep, F.posexplode_outer(F.col(outer)).alias("outer_pos", "outer"))
     return first.select(*keep, "outer_pos", "outer",
                         F.posexplode_outer(F.col(f"outer.{inner}")).alias("inner_pos", "inner"))
+
+
+def with_child_ids(df: DataFrame, path: str, start_col: str, id_name: str,
+                   keep: dict[str, Column] | None = None) -> DataFrame:
+    """One row per slot of the list at ``path``: element j of a row gets
+    ``start_col + j`` as ``id_name``; a row without elements gives one placeholder
+    row at its first slot whose element ``_el`` is null. ``start_col`` comes from
+    ``vitrine.operators.ordinals.prefix_offsets`` over the list's slot counts."""
+    keep = keep or {}
+    return df.select(
+        *[c.alias(n) for n, c in keep.items()], F.col(start_col),
+        F.posexplode_outer(F.col(path)).alias("_pos", "_el"),
+    ).select(
+        (F.col(start_col) + F.coalesce(F.col("_pos"), F.lit(0))).alias(id_name),
+        *keep, "_el",
+    )

@@ -77,6 +77,12 @@ def inner_join(left: DataFrame, right: DataFrame, on: Sequence[str],
     return lhs.join(rhs, keys, "inner")
 
 
+def attach_parent(children: DataFrame, parents: DataFrame, ordinal: str) -> DataFrame:
+    """Give each exploded row its parent's columns, matched on the parent's ordinal.
+    (The models avoid this join by carrying parent columns through the explode.)"""
+    return children.join(parents, ordinal, "inner")
+
+
 def zip_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[str],
                     right_order: Sequence[str], position: str = "position",
                     left_position: DataFrame | None = None,

@@ -11,6 +11,8 @@ from vitrine.plans.staging import stage_indexed
 from vitrine.schemas import ITEM_KEY, ITEM_SCHEMA
 from vitrine.sources.tables import (
     export_documents,
+    read_table,
+    replace_table,
     new_run_id,
     publish,
     version_path,
@@ -44,7 +46,7 @@ def refresh_items(spark: SparkSession, records: DataFrame, target: str,
         raise ItemKeyError(f"{violations} item keys are null or repeated; see {items_stage}")
     path = version_path(root, "items", run_id)
     write_items(items, path, *ITEM_KEY)
-    export_documents(items, version_path(root, "items_documents", run_id), ITEM_KEY,
+    export_documents(items, version_path(root, "items_documents", run_id),
                      [f.name for f in ITEM_SCHEMA.fields])
     publish(spark, root, run_id, {"items": path,
                                   "items_documents": version_path(root, "items_documents",
@@ -52,3 +54,13 @@ def refresh_items(spark: SparkSession, records: DataFrame, target: str,
     written = spark.read.parquet(path)
     return written.agg(F.count(F.lit(1)).cast("bigint").alias("items")) \
         .withColumn("key_violations", F.lit(violations).cast("bigint"))
+
+
+def apply_item_deletes(spark: SparkSession, target: str, deletes: DataFrame,
+                       run_id: str | None = None) -> DataFrame:
+    """Remove the items named by ``deletes`` (identifier, media_url) from the published
+    item table: the remaining items are written to a new version, and readers switch
+    to it only once the write has completed. Returns the remaining items."""
+    remaining = im.remaining_items(read_table(spark, target, "items"), deletes)
+    path = replace_table(spark, remaining, target, "items", run_id)
+    return spark.read.parquet(path)
