@@ -74,3 +74,12 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables["fact_artifact"] = star.fact_artifact(recs, idx)
     tables["media_items"] = im.media_items(recs, idx)
     return table_sizes(tables)
+
+
+def unit_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of each owning unit code: per code as trimmed and upper-cased, every raw
+    spelling with its row count, to spot lower-case and space-padded variants before
+    the codes are loaded as they are."""
+    recs = snapshot(spark, tables_dir).filter(F.col("unitCode").isNotNull())
+    return recs.groupBy(F.upper(F.trim("unitCode")).alias("unit_code"),
+                        F.col("unitCode").alias("spelling")).agg(F.count(F.lit(1)).alias("rows"))
