@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from vitrine.operators.ordinals import with_row_id
 
@@ -125,7 +124,3 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | s
 def preview(df: DataFrame, n: int, order_by: Sequence[Column | str] | None = None) -> DataFrame:
     """The first ``n`` rows in ``order_by`` (a top-k, not a full sort)."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
-def is_floating(df: DataFrame, col: str) -> bool:
-    return isinstance(df.schema[col].dataType, (DoubleType, FloatType))

@@ -13,7 +13,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from vitrine.models.indexed import FILE_COL, ROW_COL
 from vitrine.schemas import RECORD_SCHEMA
@@ -27,7 +34,6 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 def _loose(dt):
     """The record schema as parsed from text: numbers that may arrive as strings are
     read as text and cast afterwards, so one mistyped field never voids a record."""
-    from pyspark.sql.types import IntegerType, LongType
     if isinstance(dt, StructType):
         return StructType([StructField(f.name, _loose(f.dataType)) for f in dt.fields])
     if isinstance(dt, ArrayType):
