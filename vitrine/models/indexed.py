@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import list_slots
 from vitrine.operators.ordinals import BLOCK_ROWS, prefix_offsets
 from vitrine.schemas import FT, MEDIA, RECORD_SCHEMA
-from vitrine.session import ensure_checkpoint_dir
+from vitrine.session import scratch_path
 
 FILE_COL = "_file"
 ROW_COL = "_row"
@@ -79,15 +79,18 @@ def read_snapshot(spark, path: str) -> DataFrame:
                      F.col("_metadata.row_index").alias(ROW_COL))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+def materialize(df: DataFrame, label: str = "indexed") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Queries that build several tables from one indexing use this, so the numbering
-    runs once and every table is a narrow projection of files; the checkpoint also
-    cuts the lineage, so a lost executor re-reads files instead of recomputing.
+    runs once and every table is a narrow projection of files that reads only the
+    columns it needs; the write also cuts the lineage, so a lost executor re-reads
+    files instead of recomputing the numbering.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def index_records(records: DataFrame, order: Sequence[str] = (FILE_COL, ROW_COL),
