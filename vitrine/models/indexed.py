@@ -53,8 +53,8 @@ START_COLUMNS = ("main_id", *LIST_STARTS, "resource_start")
 
 def record_resource_slots() -> Column:
     """Resource slots a record takes: the sum over its media slots, one without media."""
-    per_medium = F.transform(F.col(MEDIA), lambda m: list_slots(m.getField("resources")
-                                                               .getField("label")))
+    # media.resources (one list per medium) lets the scan skip the media's own fields.
+    per_medium = F.transform(F.col(f"{MEDIA}.resources"), list_slots)
     total = F.aggregate(per_medium, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
     return F.greatest(F.coalesce(total, F.lit(0).cast("bigint")), F.lit(1).cast("bigint"))
 
