@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 from vitrine.models.indexed import FILE_COL, ROW_COL
 from vitrine.schemas import RECORD_SCHEMA
 
-BOM = "﻿"
+BOM = "\ufeff"  # byte order mark that may open a file's first line
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
            "allowUnquotedFieldNames": "false", "allowNumericLeadingZeros": "false",
            "allowBackslashEscapingAnyCharacter": "false"}
