@@ -138,3 +138,21 @@ def test_delivery_records_are_read_leniently(lines):
     assert recs["rec-1"].unitCode == "UNIT"
     res = recs["rec-2"].content.descriptiveNonRepeating.online_media.media[0].resources[0]
     assert res.width == 100 and res.height == 50
+
+
+def test_record_file_order_survives_splits(spark, scratch):
+    folder = os.path.join(scratch, "many")
+    os.makedirs(folder)
+    for f in range(2):
+        with open(os.path.join(folder, f"{f:02d}.txt"), "w") as out:
+            for i in range(300):
+                out.write(json.dumps(record(f * 1000 + i)) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        df = rs.read_record_files(spark, folder)
+        assert df.rdd.getNumPartitions() > 4
+        idx = index_records(df, rs.FILE_ORDER, block=[F.col("_file"), F.col("_split")])
+        got = [r.id for r in idx.orderBy("main_id").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [f"rec-{f * 1000 + i}" for f in range(2) for i in range(300)]
