@@ -70,3 +70,24 @@ def test_record_positions_equal_global_row_number(spark, odd):
                         .alias("main_id"))
     assert sorted(brute.collect()) == sorted(records.record_positions(spark, odd)
                                              .select("id", "main_id").collect())
+
+
+def test_items_with_a_hot_inventory_number_and_url(spark):
+    from handmade import medium, record, records_df, resource
+    # Made-up records: every third one shares inventory number A-HOT and a placeholder URL.
+    recs = []
+    for i in range(60):
+        r = record(i, notes=2, phys=2, names=2,
+                   media=[medium(i, [resource("shared.jpg"), resource(f"u{i}")])])
+        if i % 3 == 0:
+            r["content"]["freetext"]["identifier"][0]["content"] = "A-HOT"
+        recs.append(r)
+    df = records_df(spark, recs)
+    idx = index_records(df)
+    joined = im.media_renditions(df, idx).join(im.object_profile(df, idx), "id")
+    brute = keep_first(joined, ["media_url"], ["resource_id", "pd_id", "history_id"])
+    cols = list(im.ITEM_NAMES)
+    got = im.media_items(df, idx).select(*cols)
+    assert sorted(brute.select(*cols).collect()) == sorted(got.collect())
+    hot = im.object_profile(df, idx).filter(F.col("identifier") == "A-HOT").count()
+    assert hot == (2 * 20) * (2 * 20)
