@@ -58,3 +58,14 @@ def test_distinct_counts(spark):
     got = {r.column_name: (r.distinct_values, r.rows) for r in
            distinct_counts(df, with_rows=True).collect()}
     assert got == {"s": (2, 3), "n": (2, 3)}
+
+
+def test_salted_join_equals_plain_join(spark):
+    from vitrine.operators.relational import salted_join
+    left = spark.createDataFrame([("hot" if i % 2 else f"k{i % 7}", i) for i in range(200)],
+                                 "k string, a int")
+    right = spark.createDataFrame([("hot", j) for j in range(5)] + [("k0", 9), ("none", 1)],
+                                  "k string, b int")
+    salted = salted_join(left, right, "k", buckets=8, hot_rows=10)
+    assert sorted(salted.select("k", "a", "b").collect()) == \
+        sorted(left.join(right, "k").select("k", "a", "b").collect())

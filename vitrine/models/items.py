@@ -21,6 +21,7 @@ from vitrine.functions import first_content, strip_apostrophes, to_item
 from vitrine.models import normalized as nm
 from vitrine.models.indexed import index_records
 from vitrine.operators.ordinals import numeric_block, with_positions, with_row_id
+from vitrine.operators.relational import salted_join
 from vitrine.schemas import FT, ITEM_COLUMNS
 
 RECORD_FIELDS = ("id", "unitcode", "type_x", "url", "hash", "docsignature", "lasttimeupdated",
@@ -89,18 +90,20 @@ def _slots_of(indexed: DataFrame):
     return pd, hist
 
 
-def object_profile(records: DataFrame, indexed: DataFrame | None = None) -> DataFrame:
+def object_profile(records: DataFrame, indexed: DataFrame | None = None,
+                   hot_rows: int = 1_000_000) -> DataFrame:
     """One row per (physical-description slot, name entry) pair of an inventory number,
     with the number's first record and first complete note. Texts of notes and
     descriptions are not carried; apostrophes are removed from the title, credit line
     and name.
 
-    The pairs are a many-to-many join on the inventory number; adaptive execution
-    splits a number that holds a large share of the rows over several tasks.
+    The pairs are a many-to-many join on the inventory number; an inventory number
+    with many description slots is salted, so its pairs are made by many tasks.
     """
     idx = _idx(records, indexed)
     pd, hist = _slots_of(idx)
-    out = _profile_heads(idx).join(pd, "identifier").join(hist, "identifier")
+    slots = _profile_heads(idx).join(pd, "identifier")
+    out = salted_join(slots, hist, "identifier", hot_rows=hot_rows)
     return out.select(*PROFILE_COLUMNS)
 
 

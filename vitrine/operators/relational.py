@@ -97,6 +97,30 @@ def zip_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[str]
     return lhs.join(rhs, position, "full")
 
 
+def salted_join(left: DataFrame, right: DataFrame, on: str, buckets: int = 64,
+                hot_rows: int = 1_000_000) -> DataFrame:
+    """Inner equi-join on ``on`` that spreads keys held by many ``left`` rows.
+
+    Keys with more than ``hot_rows`` rows on the left are *hot*: their left rows are
+    split over ``buckets`` salt values (by a hash of the row) and their right rows are
+    copied once per salt, so the pairs of one hot key are produced by ``buckets``
+    tasks instead of one. Other keys join unchanged (salt 0). The hot-key list has at
+    most ``rows(left) / hot_rows`` entries, so it is broadcast.
+    """
+    hot = (left.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
+           .filter(F.col("_n") > hot_rows).select(on, F.lit(True).alias("_hot")))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))
+    lhs = (left.join(F.broadcast(hot), on, "left")
+           .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0).cast("bigint")))
+           .drop("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"),
+                                              F.lit(buckets - 1).cast("bigint"))) \
+        .otherwise(F.array(F.lit(0).cast("bigint")))
+    rhs = (right.join(F.broadcast(hot), on, "left")
+           .withColumn("_salt", F.explode(copies)).drop("_hot"))
+    return lhs.join(rhs, [on, "_salt"]).drop("_salt")
+
+
 def join_all(base: DataFrame, frames: Sequence[DataFrame], on: str) -> DataFrame:
     """Chain inner joins on one key: per key, the product of all inputs' rows."""
     out = base
