@@ -43,6 +43,14 @@ def test_table_row_counts_match_each_query(spark, data_dir):
     assert len(got) == 18
 
 
+def test_fact_row_count_equals_built_fact(spark, odd, sf001):
+    from vitrine.models import star as star_model
+    for tables in (odd, sf001):
+        idx = index_records(snapshot(spark, tables))
+        want = star_model.fact_artifact(idx, idx).count()
+        assert star_model.fact_row_count(idx, idx).first().rows == want
+
+
 def test_flat_records_columns(spark, sf001):
     df = records.flat_records(spark, sf001)
     assert df.columns[:9] == ["id", "unitcode", "type", "url", "title", "hash", "docsignature",

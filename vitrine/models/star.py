@@ -181,14 +181,12 @@ def _kept_resource_ids() -> Column:
     return F.coalesce(F.flatten(F.transform(media, per_medium)), F.array().cast("array<bigint>"))
 
 
-def fact_artifact(records: DataFrame, indexed: DataFrame | None = None) -> DataFrame:
-    """Every combination of a record's rows in the eight dimensions, matched only by
-    the record, with the record's own fields and no measures."""
-    idx = _idx(records, indexed)
+def _fact_arrays() -> dict[str, Column]:
+    """Per record, the ids it keeps in each dimension, by the fact's id column."""
     inv_ok = F.col("title").isNotNull()
     for c in _inventory_columns()[1:]:
         inv_ok = inv_ok & c.isNotNull()
-    arrays = {
+    return {
         "media_id": _kept_ids(MEDIA, "media_start", _complete_medium),
         "resources_id": _kept_resource_ids(),
         **{spec[2]: _kept_ids(spec[0], spec[1], _complete_entry)
@@ -196,6 +194,24 @@ def fact_artifact(records: DataFrame, indexed: DataFrame | None = None) -> DataF
         "invty_desc_id": F.when(inv_ok, F.array(F.col("main_id")))
                           .otherwise(F.array().cast("array<bigint>")),
     }
+
+
+def fact_row_count(records: DataFrame, indexed: DataFrame | None = None) -> DataFrame:
+    """The fact's row count without building it: the sum over records of the product
+    of the record's kept-id counts in the eight dimensions. One narrow pass and a
+    single-row aggregate, however large the fact itself would be."""
+    idx = _idx(records, indexed)
+    rows = F.lit(1).cast("bigint")
+    for ids in _fact_arrays().values():
+        rows = rows * F.size(ids).cast("bigint")
+    return idx.agg(F.coalesce(F.sum(rows), F.lit(0)).cast("bigint").alias("rows"))
+
+
+def fact_artifact(records: DataFrame, indexed: DataFrame | None = None) -> DataFrame:
+    """Every combination of a record's rows in the eight dimensions, matched only by
+    the record, with the record's own fields and no measures."""
+    idx = _idx(records, indexed)
+    arrays = _fact_arrays()
     per_record = idx.select(
         "id", "main_id", "url", "hash", F.col("docSignature").alias("docsignature"),
         epoch_to_timestamp("timestamp").alias("timestamp"),

@@ -62,12 +62,18 @@ def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return _stack(df.agg(*aggs), names, "nulls")
 
 
-def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows and columns of each named table, one row per table."""
+def table_sizes(tables: Mapping[str, DataFrame],
+                counted: Mapping[str, tuple[DataFrame, int]] | None = None) -> DataFrame:
+    """Rows and columns of each named table, one row per table. ``counted`` names
+    tables whose row count is known without building them: a single-row frame with
+    column ``rows`` and the table's column count."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("table_name"), "rows",
                      F.lit(len(df.columns)).alias("columns"))
              for name, df in tables.items()]
+    parts += [rows.select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint"),
+                          F.lit(width).alias("columns"))
+              for name, (rows, width) in (counted or {}).items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -71,9 +71,10 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = idx
     tables = nm.build_all(recs, idx)
     tables.update(star.dimensions(recs, idx))
-    tables["fact_artifact"] = star.fact_artifact(recs, idx)
     tables["media_items"] = im.media_items(recs, idx)
-    return table_sizes(tables)
+    # The fact is counted from per-record dimension counts, never exploded.
+    fact = (star.fact_row_count(recs, idx), len(star.fact_artifact(recs, idx).columns))
+    return table_sizes(tables, {"fact_artifact": fact})
 
 
 def unit_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
