@@ -11,6 +11,7 @@ from vitrine.llm.byte_bpe import decode_tokens, encode_text
 from vitrine.llm.language import identify_language, learn_profiles
 from vitrine.llm.licenses import license_notices
 from vitrine.llm.main_text import main_text
+from vitrine.llm.minhash import near_duplicates
 from vitrine.llm.mixing import mix_sources, word_count
 from vitrine.llm.secret_scan import ACCESS_KEY, ASSIGNED, HEX_KEY, find_secrets
 from vitrine.llm.tables import read_table, settle
@@ -95,3 +96,9 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (mix_sources(sizes, size=F.col("size"))
             .select("row.doc_id", "size", "source_size", "target",
                     (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate component of every document; one document of each is kept."""
+    return (near_duplicates(read_table(spark, tables_dir, "documents"))
+            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
