@@ -45,13 +45,15 @@ def _fingerprint(edges: DataFrame) -> tuple:
 def pair_blocks(rows: DataFrame, key: str, item: str, block: int) -> DataFrame:
     """Spread each key's items over blocks so that every two of them meet in exactly one.
 
-    A key's items are dealt into parts of about ``block`` rows, and each part meets every
-    part, itself included, as one (``key``, ``low``, ``high``) group. A row's own part is
-    ``part``. Keys of up to ``block`` rows stay whole and are not copied; a hot key
-    becomes many bounded groups.
+    A key of more than ``block`` items has them dealt into parts of about that size, and
+    each part meets every part, itself included, as one (``key``, ``low``, ``high``)
+    group; a row's own part is ``part``. So a hot key becomes many bounded groups, while
+    all other keys stay whole and are not copied.
     """
-    parts = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"))
-    own = rows.join(parts, key).withColumn("part", F.pmod(F.xxhash64(item), "parts"))
-    met = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    zero = F.lit(0).cast("bigint")
+    hot = settle(rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / block).alias("parts")).where("parts > 1"))
+    own = (rows.join(hot, key, "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("bigint")))
+           .withColumn("part", F.when(F.col("parts") > 1, F.pmod(F.xxhash64(item), "parts")).otherwise(zero)))
+    met = own.withColumn("other", F.explode(F.sequence(zero, F.col("parts") - 1)))
     return (met.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
             .drop("parts", "other"))

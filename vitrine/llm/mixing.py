@@ -19,7 +19,7 @@ from vitrine.operators.ordinals import with_row_id
 
 WEIGHTS = (5, 2, 1)    # of the sources in code point order, repeating
 MOST_COPIES = 3        # a target stops at this multiple of its source's size
-BLOCK_ROWS = 1 << 16   # documents that are put in order together
+BLOCK_ROWS = 1 << 13   # documents that are put in order together
 
 
 def word_count(text: str | Column) -> Column:

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.byte_bpe import decode_tokens, encode_text
 from vitrine.llm.language import identify_language, learn_profiles
+from vitrine.llm.lattice import similar_vectors
 from vitrine.llm.licenses import license_notices
 from vitrine.llm.main_text import main_text
 from vitrine.llm.minhash import near_duplicates
 from vitrine.llm.mixing import mix_sources, word_count
+from vitrine.llm.neighbours import nearest_neighbours
+from vitrine.llm.passages import remove_repeated_passages
 from vitrine.llm.secret_scan import ACCESS_KEY, ASSIGNED, HEX_KEY, find_secrets
 from vitrine.llm.tables import read_table, settle
 
@@ -102,3 +105,21 @@ def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate component of every document; one document of each is kept."""
     return (near_duplicates(read_table(spark, tables_dir, "documents"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector, by Euclidean distance."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, is_query=F.col("vec_id") % 100 == 0)
+
+
+def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every vector among those of its label; one of each is kept."""
+    return (similar_vectors(read_table(spark, tables_dir, "embeddings"))
+            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+
+
+def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that a document of smaller id already has."""
+    return (remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 import vitrine
-from vitrine.session import ensure_checkpoint_dir
+from vitrine.session import scratch_path
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,10 +35,13 @@ def _package_archive() -> str:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and go on from the files.
+    """Write ``df`` to the folder all executors share and go on from the files.
 
     Used where a table is read several times: it cuts the lineage, so a lost executor
-    costs a re-read of files rather than a recomputation.
+    costs a re-read of files rather than a recomputation, and the files' real size tells
+    Spark which side of a later join is small enough to broadcast. The files lie under
+    the session's checkpoint folder and live as long as its other checkpoints.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "settled")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
