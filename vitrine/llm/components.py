@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,3 +58,27 @@ def pair_blocks(rows: DataFrame, key: str, item: str, block: int) -> DataFrame:
     met = own.withColumn("other", F.explode(F.sequence(zero, F.col("parts") - 1)))
     return (met.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
             .drop("parts", "other"))
+
+
+class Groups:
+    """Union-find over row numbers that records which joins were needed."""
+
+    def __init__(self, size: int):
+        self.root = np.arange(size)  # equal for rows of one group
+        self.joins: list[tuple[int, int]] = []
+
+    def find(self, row: int) -> int:
+        while self.root[row] != row:
+            row = self.root[row]
+        return row
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> None:
+        apart = self.root[left] != self.root[right]
+        for a, b in zip(left[apart].tolist(), right[apart].tolist()):
+            x, y = self.find(a), self.find(b)
+            if x != y:
+                self.root[max(x, y)] = min(x, y)
+                self.joins.append((a, b))
+        if apart.any():
+            while (self.root != self.root[self.root]).any():
+                self.root = self.root[self.root]

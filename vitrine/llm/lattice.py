@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.components import connected_components, pair_blocks
+from vitrine.llm.components import Groups, connected_components, pair_blocks
 from vitrine.llm.tables import settle
 from vitrine.llm.vectors import is_usable, matrix
 
@@ -80,30 +80,6 @@ def sketches(directions: np.ndarray) -> np.ndarray:
     return np.packbits(directions @ planes > 0, axis=1).view(np.int64)
 
 
-class _Groups:
-    """Union-find over row numbers that records which joins were needed."""
-
-    def __init__(self, size: int):
-        self.root = np.arange(size)
-        self.joins: list[tuple[int, int]] = []
-
-    def find(self, row: int) -> int:
-        while self.root[row] != row:
-            row = self.root[row]
-        return row
-
-    def join(self, left: np.ndarray, right: np.ndarray) -> None:
-        apart = self.root[left] != self.root[right]
-        for a, b in zip(left[apart].tolist(), right[apart].tolist()):
-            x, y = self.find(a), self.find(b)
-            if x != y:
-                self.root[max(x, y)] = min(x, y)
-                self.joins.append((a, b))
-        if apart.any():
-            while (self.root != self.root[self.root]).any():
-                self.root = self.root[self.root]
-
-
 def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs of ids that connect all rows whose key is equal and whose sketches are alike.
 
@@ -124,7 +100,7 @@ def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _alike_rows(rows: pd.DataFrame) -> pd.DataFrame:
     key, low, high, ids = (rows[c].to_numpy() for c in ("key", "low", "high", "id"))
     sketch = rows[["sketch0", "sketch1"]].to_numpy().view(np.uint64)
-    groups, at, step = _Groups(len(rows)), np.arange(len(rows)), 1
+    groups, at, step = Groups(len(rows)), np.arange(len(rows)), 1
     while len(at):
         at = at[at + step < len(rows)]
         to = at + step
@@ -150,7 +126,7 @@ def _linked(block: pd.DataFrame) -> pd.DataFrame:
     links[left] += close.sum(axis=1)
     if block["low"].iloc[0] != block["high"].iloc[0]:
         links[right] += close.sum(axis=0)
-    groups = _Groups(len(block))
+    groups = Groups(len(block))
     for row in range(len(left)):
         to = right[close[row]]
         groups.join(np.full(len(to), left[row]), to)

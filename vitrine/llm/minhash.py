@@ -6,10 +6,10 @@ a candidate pair's signatures are compared batch by batch, and it is dropped as
 posterior probability that it is similar enough falls below the chosen miss probability.
 Survivors are confirmed on their full sets.
 
-Within a band's bucket not all pairs are proposed. First every class is held against the
-smallest class it shares most bands with; then, only where a bucket still spans several
-components, against that bucket's smallest and largest member; last, the pairs of
-different components that are left are compared block by block inside the tasks.
+Buckets never list their pairs. First every class is held against the smallest class it
+shares most bands with; where a bucket still spans several groups, its classes are compared
+inside the tasks, which pass on only the pairs that join groups. The resulting groups hold
+every pair that may be similar enough; the full sets decide inside each of them.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.components import connected_components, pair_blocks
+from vitrine.llm.components import Groups, connected_components, pair_blocks
 from vitrine.llm.tables import settle
 
 SHINGLE_WORDS = 5
@@ -35,6 +35,7 @@ BAND_HASHES = 4        # 32 bands: a pair at the threshold is missed once in 200
 BATCH_HASHES = 16      # hashes compared between two looks at the posterior
 MISS_PROBABILITY = 1e-4
 BLOCK_CLASSES = 1024   # classes of one bucket compared in one task
+BLOCK_TEXTS = 256      # texts of one group compared in one task
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -94,11 +95,12 @@ def plausible(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return kept
 
 
-def similar_texts(a: str, b: str) -> bool:
-    """Whether two texts' full shingle sets reach the similarity."""
-    left, right = shingle_set(a), shingle_set(b)
+def are_similar(left: np.ndarray, right: np.ndarray) -> bool:
+    """Whether two full shingle sets reach the similarity."""
+    if min(len(left), len(right)) < SIMILARITY * max(len(left), len(right)):
+        return False
     common = len(np.intersect1d(left, right, assume_unique=True))
-    return common > 0 and common >= SIMILARITY * (len(left) + len(right) - common)
+    return common >= SIMILARITY * (len(left) + len(right) - common)
 
 
 def _signatures(column: pd.Series) -> np.ndarray:
@@ -144,17 +146,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     nearest = (shared.where("id <> first").groupBy(F.col("id").alias("a"), F.col("first").alias("b"))
                .agg(F.count(F.lit(1)).alias("n")).withColumn("place", F.row_number().over(best))
                .where("place = 1").select("a", "b"))
-    links = settle(_confirmed(_unpruned(nearest, classes), texts))
-
-    for propose in (_bucket_ends, _block_pairs):
-        components = connected_components(links)
-        placed = (shared.join(components, "id", "left")
-                  .withColumn("component", F.coalesce("component", "id")))
-        open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        contested = settle(placed.join(open_bands.where("low < high").select("band"), "band"))
-        more = _confirmed(propose(contested, classes), texts)
-        links = settle(links.unionByName(more))
-
+    close = settle(_unpruned(nearest, classes))
+
+    # Where a bucket still spans several groups, compare across them.
+    placed = (shared.join(connected_components(close), "id", "left")
+              .select("band", "id", F.coalesce("component", "id").alias("component")))
+    spread = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    contested = placed.join(spread.where("low < high").select("band"), "band")
+    joins = (pair_blocks(contested, "band", "id", BLOCK_CLASSES).join(classes.select("id", "signature"), "id")
+             .groupBy("band", "low", "high").applyInPandas(_joined_by_signature, "a long, b long"))
+    groups = settle(connected_components(close.unionByName(joins)))
+
+    members = pair_blocks(groups.select("id", F.col("component").alias("key")), "key", "id", BLOCK_TEXTS)
+    links = (members.join(texts.withColumnRenamed("doc_id", "id"), "id").groupBy("key", "low", "high")
+             .applyInPandas(_joined_by_sets, "a long, b long"))
     components = connected_components(links)
     named = (classes.select("digest", "id").join(components, "id", "left")
              .select("digest", F.coalesce("component", "id").alias("component_id")))
@@ -178,50 +183,39 @@ def _unpruned(pairs: DataFrame, classes: DataFrame) -> DataFrame:
             .where(survives("signature_a", "signature_b")).select("a", "b"))
 
 
-def _bucket_ends(contested: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each class against the smallest and the largest id of its buckets, if they lie in
-    different components."""
-    ends = contested.groupBy("band").agg(F.min(F.struct("id", "component")).alias("low"),
-                                         F.max(F.struct("id", "component")).alias("high"))
-    met = contested.join(ends, "band")
-    pairs = [met.where(F.col(f"{end}.component") != F.col("component"))
-             .select(F.greatest("id", f"{end}.id").alias("a"), F.least("id", f"{end}.id").alias("b"))
-             for end in ("low", "high")]
-    return _unpruned(pairs[0].unionByName(pairs[1]).distinct(), classes)
-
-
-def _block_pairs(contested: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs of different components that share a bucket and survive the comparison."""
-
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        low, high = block["low"].iloc[0], block["high"].iloc[0]
-        signatures = _signatures(block["signature"])
-        ids, components = block["id"].to_numpy(), block["component"].to_numpy()
-        parts = block["part"].to_numpy()
-        others = np.flatnonzero(parts == high)
-        found = [np.empty((0, 2), np.int64)]
-        for row in np.flatnonzero(parts == low):
-            against = others[components[others] != components[row]]
-            if low == high:
-                against = against[against > row]
-            kept = against[plausible(np.broadcast_to(signatures[row], (len(against), HASHES)), signatures[against])]
-            found.append(np.column_stack([np.full(len(kept), ids[row]), ids[kept]]))
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
-
-    blocks = pair_blocks(contested.select("band", "id", "component"), "band", "id", BLOCK_CLASSES)
-    return (blocks.join(classes.select("id", "signature"), "id").groupBy("band", "low", "high")
-            .applyInPandas(compare, "a long, b long")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose texts' full sets are similar enough."""
-
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([similar_texts(a, b) for a, b in zip(left, right)], dtype=bool)
-
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
-    both = (ends.join(texts, "doc_id").groupBy("a", "b")
-            .agg(F.min(F.struct("doc_id", "text")).alias("low"), F.max(F.struct("doc_id", "text")).alias("high")))
-    return both.where(similar("low.text", "high.text")).select("a", "b")
+def _across(block: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a block's lower part with the rows of its upper part it must meet."""
+    low, high = block["low"].iloc[0], block["high"].iloc[0]
+    part = block["part"].to_numpy()
+    others = np.flatnonzero(part == high)
+    for row in np.flatnonzero(part == low):
+        yield row, others[others > row] if low == high else others
+
+
+def _joins(block: pd.DataFrame, groups: Groups) -> pd.DataFrame:
+    ids, joins = block["id"].to_numpy(), np.array(groups.joins, dtype=np.int64).reshape(-1, 2)
+    return pd.DataFrame({"a": ids[joins[:, 0]], "b": ids[joins[:, 1]]})
+
+
+def _joined_by_signature(block: pd.DataFrame) -> pd.DataFrame:
+    """Pairs that join the components of one block, by their signatures."""
+    signatures = _signatures(block["signature"])
+    groups = Groups(len(block))
+    _, first, component = np.unique(block["component"], return_index=True, return_inverse=True)
+    groups.root = first[component]
+    for row, others in _across(block):
+        others = others[groups.root[others] != groups.root[row]]
+        alike = others[plausible(np.broadcast_to(signatures[row], (len(others), HASHES)), signatures[others])]
+        groups.join(np.full(len(alike), row), alike)
+    return _joins(block, groups)
+
+
+def _joined_by_sets(block: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of one block whose full sets are similar enough, as many as connect all that are."""
+    sets = [shingle_set(text) for text in block["text"]]
+    groups = Groups(len(block))
+    for row, others in _across(block):
+        for other in others:
+            if groups.root[row] != groups.root[other] and are_similar(sets[row], sets[other]):
+                groups.join(np.array([row]), np.array([other]))
+    return _joins(block, groups)
