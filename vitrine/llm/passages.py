@@ -56,16 +56,16 @@ def _keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([np.unique(minimisers(words_of(t))[0]) for t in texts], dtype=object)
 
 
-def _packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    def pack(text: str | None) -> list[dict]:
+def _packed(texts: pd.Series, shared: pd.Series) -> pd.Series:
+    def pack(text: str | None, wanted: np.ndarray) -> list[dict]:
         words = words_of(text)
         keys, starts = minimisers(words)
-        ends = [*starts[1:].tolist(), len(words) - WINDOW_WORDS + 1]
+        ends = np.append(starts[1:], len(words) - WINDOW_WORDS + 1)
+        sent = np.isin(keys, wanted)
         return [{"key": k, "start": s, "words": b" ".join(words[s:e + WINDOW_WORDS - 1]).decode()}
-                for k, s, e in zip(keys.tolist(), starts.tolist(), ends)]
+                for k, s, e in zip(keys[sent].tolist(), starts[sent].tolist(), ends[sent].tolist())]
 
-    for texts in batches:
-        yield pd.Series([pack(t) for t in texts], dtype=object)
+    return pd.Series([pack(t, w) for t, w in zip(texts, shared)], dtype=object)
 
 
 def _without(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
@@ -95,13 +95,19 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     known = rows.where("doc_id is not null and text is not null")
     places = known.select("doc_id", F.explode(keys("text")).alias("key"))
     shared = settle(places.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                              F.count(F.lit(1)).alias("n")).where("low < high").select("key", "n"))
-    involved = settle(places.join(shared, "key").select("doc_id").distinct())
+                                              F.count(F.lit(1)).alias("n"))
+                    .where("low < high").select("key", (F.col("n") > BUCKET_STRINGS).alias("crowded")))
+    crowded_keys = shared.where("crowded").select("key")
+    # A document's shared minimisers: at most one for each of its words.
+    involved = settle(places.join(shared, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
 
     # Rows that share an id are told apart by their text.
     strings = (known.join(involved, "doc_id")
-               .select("doc_id", F.xxhash64("text").alias("version"), F.explode(packed("text")).alias("p"))
-               .select("doc_id", "version", "p.*").join(shared, "key"))
+               .select("doc_id", F.xxhash64("text").alias("version"), F.explode(packed("text", "keys")).alias("p"))
+               .select("doc_id", "version", "p.*"))
+    has_crowded = not crowded_keys.isEmpty()
+    if has_crowded:
+        strings = settle(strings)
     words = F.split("words", " ")
     contents = F.transform(F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1)),
                            lambda i: F.array_join(F.slice(words, i, WINDOW_WORDS), " "))
@@ -111,20 +117,22 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                 .withColumn("at", F.col("start") + F.col("offset")))
 
     # In a bucket: sort the windows by content and document; the first is the original.
-    bucket = windows(strings.where(F.col("n") <= BUCKET_STRINGS).repartition("key"))
+    calm = strings.join(crowded_keys, "key", "left_anti") if has_crowded else strings
+    bucket = windows(calm.repartition("key"))
     earlier = (Window.partitionBy("key", "window").orderBy("doc_id")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    sorted_out = (bucket.withColumn("original", F.first("doc_id").over(earlier))
-                  .where("original < doc_id").select("doc_id", "version", "at"))
-    crowded = (windows(strings.where(F.col("n") > BUCKET_STRINGS))
-               .select("doc_id", "version", "at", F.unhex(F.md5("window")).alias("content")))
-    originals = crowded.groupBy("content").agg(F.min("doc_id").alias("original"))
-    combined = (crowded.join(originals, "content").where("original < doc_id")
-                .select("doc_id", "version", "at"))
+    found = (bucket.withColumn("original", F.first("doc_id").over(earlier))
+             .where("original < doc_id").select("doc_id", "version", "at"))
+    if has_crowded:
+        crowded = (windows(strings.join(crowded_keys, "key"))
+                   .select("doc_id", "version", "at", F.unhex(F.md5("window")).alias("content")))
+        originals = crowded.groupBy("content").agg(F.min("doc_id").alias("original"))
+        found = found.unionByName(crowded.join(originals, "content").where("original < doc_id")
+                                  .select("doc_id", "version", "at"))
 
     # Consecutive repeated windows become one range per stretch.
     order = Window.partitionBy("doc_id", "version").orderBy("at")
-    repeats = settle(sorted_out.unionByName(combined)
+    repeats = settle(found
                      .withColumn("stretch", F.col("at") - F.dense_rank().over(order))
                      .groupBy("doc_id", "version", "stretch")
                      .agg(F.min("at").alias("first"), F.max("at").alias("last"))
