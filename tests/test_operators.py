@@ -66,6 +66,6 @@ def test_salted_join_equals_plain_join(spark):
                                  "k string, a int")
     right = spark.createDataFrame([("hot", j) for j in range(5)] + [("k0", 9), ("none", 1)],
                                   "k string, b int")
-    salted = salted_join(left, right, "k", buckets=8, hot_rows=10)
+    salted = salted_join(left, right, "k", chunk=10)
     assert sorted(salted.select("k", "a", "b").collect()) == \
         sorted(left.join(right, "k").select("k", "a", "b").collect())

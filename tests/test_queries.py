@@ -99,5 +99,5 @@ def test_items_with_a_hot_inventory_number_and_url(spark):
     assert sorted(brute.select(*cols).collect()) == sorted(got.collect())
     hot = im.object_profile(df, idx).filter(F.col("identifier") == "A-HOT").count()
     assert hot == (2 * 20) * (2 * 20)
-    salted = im.object_profile(df, idx, hot_rows=5)
+    salted = im.object_profile(df, idx, chunk=5)
     assert sorted(salted.collect()) == sorted(im.object_profile(df, idx).collect())

@@ -91,19 +91,19 @@ def _slots_of(indexed: DataFrame):
 
 
 def object_profile(records: DataFrame, indexed: DataFrame | None = None,
-                   hot_rows: int = 1_000_000) -> DataFrame:
+                   chunk: int = 100_000) -> DataFrame:
     """One row per (physical-description slot, name entry) pair of an inventory number,
     with the number's first record and first complete note. Texts of notes and
     descriptions are not carried; apostrophes are removed from the title, credit line
     and name.
 
     The pairs are a many-to-many join on the inventory number; an inventory number
-    with many description slots is salted, so its pairs are made by many tasks.
+    with many slots or names is salted, so its pairs are made by many tasks.
     """
     idx = _idx(records, indexed)
     pd, hist = _slots_of(idx)
-    slots = _profile_heads(idx).join(pd, "identifier")
-    out = salted_join(slots, hist, "identifier", hot_rows=hot_rows)
+    slots = salted_join(pd, _profile_heads(idx), "identifier", chunk)
+    out = salted_join(slots, hist, "identifier", chunk)
     return out.select(*PROFILE_COLUMNS)
 
 

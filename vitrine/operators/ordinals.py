@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from vitrine.session import ensure_checkpoint_dir
 
-# Rows per block. Large enough that the block table stays small (rows / 65,536), small
-# enough that one block sorts comfortably inside a task.
-BLOCK_ROWS = 1 << 16
+# Rows per block. Large enough that the block table stays small (rows / 8,192), small
+# enough that a block of whole records sorts comfortably inside a task.
+BLOCK_ROWS = 1 << 13
 
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
@@ -80,24 +80,20 @@ def with_row_id(df: DataFrame, order_by: Sequence[str], name: str = "row_id") ->
     Use ``with_positions`` when a bounded block function of the key is known. This
     general form range-partitions and sorts the rows, tags each row with its
     partition and place in it, and checkpoints that so the partition bounds cannot
-    change between the counting pass and the numbering pass. The per-partition
-    counts have one row per partition, a bound known before they are computed, so
-    they are broadcast.
+    change between the counting pass and the numbering pass. The per-partition counts
+    have one row per partition; Spark picks their join by that table's size.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     cols = [F.col(c).asc_nulls_first() for c in order_by]
     tagged = df.orderBy(*cols).withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
-    parts = tagged.rdd.getNumPartitions()
     part = F.shiftright(F.col("_mid"), _PARTITION_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     firsts = counts.select("_part", (F.sum("_n").over(w) - F.col("_n")).alias("_first"))
-    if parts > 100_000:
-        raise ValueError(f"too many partitions to number rows: {parts}")
     local = F.col("_mid") - F.shiftleft(F.col("_part"), _PARTITION_BITS)
     out = (tagged.withColumn("_part", part)
-           .join(F.broadcast(firsts), "_part")
+           .join(firsts, "_part")
            .select(*df.columns, (F.col("_first") + local).alias(name)))
     return out

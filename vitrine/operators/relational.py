@@ -49,17 +49,14 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 
 
 def fill_missing(df: DataFrame, value: str, cols: Sequence[str] | None = None) -> DataFrame:
-    """Replace nulls with ``value``. With ``cols`` only those columns change; without,
-    every column is first turned into text (numbers in plain decimal), so that no
-    column keeps a null."""
+    """Replace nulls with ``value`` in ``cols`` (all columns by default). Filled columns
+    become text (numbers in plain decimal), so that any ``value`` fits."""
     targets = list(cols) if cols else df.columns
     out = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if f.name in targets:
-            if not cols:
-                c = c.cast("string")
-            c = F.coalesce(c, F.lit(value))
+            c = F.coalesce(c.cast("string"), F.lit(value))
         out.append(c.alias(f.name))
     return df.select(*out)
 
@@ -97,28 +94,28 @@ def zip_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[str]
     return lhs.join(rhs, position, "full")
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: str, buckets: int = 64,
-                hot_rows: int = 1_000_000) -> DataFrame:
-    """Inner equi-join on ``on`` that spreads keys held by many ``left`` rows.
+def salted_join(left: DataFrame, right: DataFrame, on: str, chunk: int = 100_000) -> DataFrame:
+    """Inner equi-join on ``on`` that spreads keys held by many rows of either side.
 
-    Keys with more than ``hot_rows`` rows on the left are *hot*: their left rows are
-    split over ``buckets`` salt values (by a hash of the row) and their right rows are
-    copied once per salt, so the pairs of one hot key are produced by ``buckets``
-    tasks instead of one. Other keys join unchanged (salt 0). The hot-key list has at
-    most ``rows(left) / hot_rows`` entries, so it is broadcast.
+    A key's rows are dealt into ``ceil(rows / chunk)`` parts on each side, and every part
+    of one side meets every part of the other in a task of its own. Keys of up to
+    ``chunk`` rows on both sides have one part each, so they join unchanged.
     """
-    hot = (left.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
-           .filter(F.col("_n") > hot_rows).select(on, F.lit(True).alias("_hot")))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))
-    lhs = (left.join(F.broadcast(hot), on, "left")
-           .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0).cast("bigint")))
-           .drop("_hot"))
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"),
-                                              F.lit(buckets - 1).cast("bigint"))) \
-        .otherwise(F.array(F.lit(0).cast("bigint")))
-    rhs = (right.join(F.broadcast(hot), on, "left")
-           .withColumn("_salt", F.explode(copies)).drop("_hot"))
-    return lhs.join(rhs, [on, "_salt"]).drop("_salt")
+    def parts(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(on).agg(F.ceil(F.count(F.lit(1)) / chunk).alias(name))
+
+    split = parts(left, "_lefts").join(parts(right, "_rights"), on).where("_lefts > 1 or _rights > 1")
+
+    def dealt(df: DataFrame, own: str, other: str, part: str, met: str) -> DataFrame:
+        one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+        row = F.xxhash64(*[F.col(c) for c in df.columns])
+        return (df.join(split, on, "left")
+                .withColumn(part, F.pmod(row, F.coalesce(own, one)))
+                .withColumn(met, F.explode(F.sequence(zero, F.coalesce(other, one) - 1)))
+                .drop("_lefts", "_rights"))
+
+    return (dealt(left, "_lefts", "_rights", "_l", "_r")
+            .join(dealt(right, "_rights", "_lefts", "_r", "_l"), [on, "_l", "_r"]).drop("_l", "_r"))
 
 
 def join_all(base: DataFrame, frames: Sequence[DataFrame], on: str) -> DataFrame:

@@ -11,10 +11,9 @@ from vitrine.plans.staging import stage_indexed
 from vitrine.schemas import ITEM_KEY, ITEM_SCHEMA
 from vitrine.sources.tables import (
     export_documents,
-    read_table,
-    replace_table,
     new_run_id,
     publish,
+    published_paths,
     version_path,
     write_items,
     write_version,
@@ -59,8 +58,15 @@ def refresh_items(spark: SparkSession, records: DataFrame, target: str,
 def apply_item_deletes(spark: SparkSession, target: str, deletes: DataFrame,
                        run_id: str | None = None) -> DataFrame:
     """Remove the items named by ``deletes`` (identifier, media_url) from the published
-    item table: the remaining items are written to a new version, and readers switch
-    to it only once the write has completed. Returns the remaining items."""
-    remaining = im.remaining_items(read_table(spark, target, "items"), deletes)
-    path = replace_table(spark, remaining, target, "items", run_id)
-    return spark.read.parquet(path)
+    item table and from its documents: the remaining items are written to new versions
+    of both, and readers switch to them together once the writes have completed.
+    Returns the remaining items."""
+    run_id = run_id or new_run_id()
+    current = published_paths(spark, target)
+    path = write_version(im.remaining_items(spark.read.parquet(current["items"]), deletes),
+                         version_path(target, "items", run_id))
+    remaining = spark.read.parquet(path)
+    documents = version_path(target, "items_documents", run_id)
+    export_documents(remaining, documents, [f.name for f in ITEM_SCHEMA.fields])
+    publish(spark, target, run_id, {**current, "items": path, "items_documents": documents})
+    return remaining

@@ -26,6 +26,7 @@ from vitrine.models.indexed import FILE_COL, ROW_COL
 from vitrine.schemas import RECORD_SCHEMA
 
 BOM = "\ufeff"  # byte order mark that may open a file's first line
+_END = "_end_of_line"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
            "allowUnquotedFieldNames": "false", "allowNumericLeadingZeros": "false",
            "allowBackslashEscapingAnyCharacter": "false"}
@@ -64,16 +65,27 @@ def is_blank(line: Column) -> Column:
     return stripped(line) == F.lit("")
 
 
+def whole_number(text: Column) -> Column:
+    """A number's text as bigint, also when written like ``1.7e9`` or ``1700000000.0``."""
+    return F.coalesce(text.try_cast("bigint"), text.try_cast("decimal(38,6)").try_cast("bigint"))
+
+
 def parse_object(text: Column, schema: StructType) -> Column:
     """Parse stripped text as exactly one strict JSON object; null when it is not one.
 
-    The text is wrapped in brackets and parsed as an array of records in one pass:
-    trailing text (a second object, a stray brace) makes the array invalid, a
-    non-object element (``null``, a number, an array) fails or is null, and the
-    array must hold exactly one element.
+    The text becomes the first element of an array whose second is an end mark, and the
+    array is parsed in one pass. Only one whole object leaves exactly these two elements:
+    a stray bracket or brace ends the array early or breaks it, and a second object moves
+    the mark. The mark is the text's own hash, so no text can hold it.
     """
-    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), _STRICT)
-    return F.when(F.size(as_array) == 1, F.get(as_array, 0))
+    mark = F.xxhash64(text).cast("string")
+    marked = StructType([*schema.fields, StructField(_END, StringType())])
+    array = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]')),
+                        ArrayType(marked), _STRICT)
+    whole = (F.size(array) == 2) & (F.get(array, 1)[_END] == mark)
+    first = F.get(array, 0)
+    found = first.dropFields(_END) if schema.fields else first
+    return F.when(whole & first.isNotNull(), found)
 
 
 def is_json_object(line: Column) -> Column:
@@ -148,8 +160,8 @@ def conform_parsed(parsed: Column) -> list[Column]:
         F.coalesce(p["unitCode"], p["unit_code_lower"]).alias("unitCode"),
         p["type"].alias("type"), p["url"].alias("url"), p["title"].alias("title"),
         p["hash"].alias("hash"), p["docSignature"].alias("docSignature"),
-        p["timestamp"].try_cast("bigint").alias("timestamp"),
-        p["lastTimeUpdated"].try_cast("bigint").alias("lastTimeUpdated"),
+        whole_number(p["timestamp"]).alias("timestamp"),
+        whole_number(p["lastTimeUpdated"]).alias("lastTimeUpdated"),
         conformed_content.cast(RECORD_SCHEMA["content"].dataType).alias("content"),
     ]
 
