@@ -191,7 +191,7 @@ copyright | copyright | copyright (c )?(19|20)\d\d( (19|20)\d\d)?
 
 def _expression(text: str) -> re.Pattern:
     """An expression that matches whole words of the reduced text."""
-    text = text.replace("%v?", "(?:version |v )?").replace("%v", "(?:version |v )?").replace("%l", "licen[cs]e")
+    text = text.replace("%v?", "(?:version |v ?)?").replace("%v", "(?:version |v ?)?").replace("%l", "licen[cs]e")
     return re.compile(f"(?<= )(?:{text})(?= )".encode())
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
 
@@ -34,14 +36,37 @@ def _package_archive() -> str:
     return shutil.make_archive(f"{target}/vitrine-code", "zip", folder.parent, folder.name)
 
 
+_scopes: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Delete, at the end of the block, the folders that ``settle`` made inside it.
+
+    Yields the list of those folders; take one out of it to keep it.
+    """
+    folders: list[str] = []
+    _scopes.append(folders)
+    try:
+        yield folders
+    finally:
+        _scopes.remove(folders)
+        for folder in folders:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Write ``df`` to the folder all executors share and go on from the files.
 
     Used where a table is read several times: it cuts the lineage, so a lost executor
     costs a re-read of files rather than a recomputation, and the files' real size tells
     Spark which side of a later join is small enough to broadcast. The files lie under
-    the session's checkpoint folder and live as long as its other checkpoints.
+    the session's checkpoint folder and live as long as its other checkpoints, or until
+    the end of the ``temporary_tables`` block around the call.
     """
     path = scratch_path(df.sparkSession, "settled")
     df.write.parquet(path)
+    if _scopes:
+        _scopes[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
