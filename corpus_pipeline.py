@@ -17,7 +17,7 @@ from vitrine.llm.minhash import near_duplicates
 from vitrine.llm.mixing import mix_sources
 from vitrine.llm.queries import rank_file
 from vitrine.llm.secret_scan import find_secrets, mask_secrets
-from vitrine.llm.tables import read_table, settle
+from vitrine.llm.tables import read_table, settle, temporary_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,8 +76,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table of ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the ``documents`` table of ``sf_dir``.
+
+    Once a stage's result is written, its intermediate tables and its input, if an earlier
+    stage made it, are deleted.
+    """
+    docs, written = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        with temporary_tables(spark) as made:
+            docs = settle(stage(spark, docs, sf_dir))
+            result = made.pop()
+            made += written
+        written = [result]
     return docs
