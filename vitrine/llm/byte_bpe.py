@@ -37,7 +37,7 @@ CHUNK_PATTERN = rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 
 LEAF_BYTES = 32       # pieces up to this length are merged directly
 WINDOW_TOKENS = 4     # tokens on each side of a seam that are re-encoded first
-REMEMBERED = 500_000  # pieces whose encoding a process keeps
+REMEMBERED = 200_000  # pieces whose encoding a process keeps
 UNRANKED = 1 << 62    # stands for the rank of a pair that is no token
 
 
