@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -30,10 +31,10 @@ from pyspark.sql import functions as F
 # The split pattern that belongs to the published rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# White space as the pattern's \\s knows it. No match of the pattern crosses the edge of a
-# chunk: a space that stands alone before a word, and the word up to the next white space.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNK_PATTERN = rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+# Before a single blank between two words the pattern always starts a new piece, whatever
+# went before, so a long text can be cut there.
+_SEAM = re.compile(r"\S(?= \S)")
+STRETCH = 1_000_000   # characters that are encoded together; longer texts are cut at the next seam
 
 LEAF_BYTES = 32       # pieces up to this length are merged directly
 WINDOW_TOKENS = 4     # tokens on each side of a seam that are re-encoded first
@@ -47,33 +48,87 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int], leaf_bytes: int = LEAF_BYTES):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.chunks = re.compile(CHUNK_PATTERN).findall
         self.pieces = regex.compile(SPLIT_PATTERN).findall
         self.leaf_bytes = max(leaf_bytes, 1)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)])
+        pairs = sorted((ranks[token[:at]] << 32 | ranks[token[at:]], rank) for token, rank in ranks.items()
+                       for at in range(1, len(token)) if token[:at] in ranks and token[at:] in ranks)
+        self.pairs, self.merged = np.array([*pairs, (UNRANKED, UNRANKED)]).T.copy()
 
     def encode(self, text: str) -> list[int]:
         """Token ids of ``text``; special tokens' strings are ordinary text."""
-        known, ids = self.known, []
-        for chunk in self.chunks(text):
-            tokens = known.get(chunk)
-            if tokens is None:
-                tokens = self.encode_chunk(chunk)
-            ids += tokens
-        return ids
-
-    def encode_chunk(self, chunk: str) -> list[int]:
-        """Encode the pattern's pieces of one chunk; remember the result if it is short."""
-        pieces = self.pieces(chunk)
-        if len(pieces) > 1:
-            tokens = [t for piece in pieces for t in self.known.get(piece) or self.encode_chunk(piece)]
-        else:
-            tokens = self.encode_piece(chunk.encode("utf-8", "replace"))
-        if len(chunk) <= self.leaf_bytes:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[chunk] = tokens
-        return tokens
+        return self.encode_all([text])[0].tolist()
+
+    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Token ids of every text (none for null), encoding new pieces of many texts together."""
+        ids: list[list[np.ndarray]] = [[np.empty(0, np.int32)] for _ in texts]
+        waiting, characters = [], 0
+        for number, stretch in chain(((n, s) for n, text in enumerate(texts) for s in stretches(text or "")),
+                                     [(None, "")]):
+            waiting.append((number, self.pieces(stretch)))
+            characters += len(stretch)
+            if characters >= STRETCH or number is None:
+                self.learn(set().union(*(pieces for _, pieces in waiting)).difference(self.known))
+                for owner, pieces in waiting:
+                    if pieces:
+                        ids[owner].append(np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)),
+                                                      np.int32))
+                waiting, characters = [], 0
+                if len(self.known) > REMEMBERED:
+                    self.known.clear()
+        return [np.concatenate(parts) for parts in ids]
+
+    def learn(self, pieces: Iterable[str]) -> None:
+        """Encode pieces and remember the results: short ones together, long ones by halves."""
+        by_width: dict[int, list[tuple[str, bytes]]] = {}
+        for piece in pieces:
+            raw = piece.encode("utf-8", "replace")
+            if raw in self.ranks:
+                self.known[piece] = (self.ranks[raw],)
+            elif len(raw) > self.leaf_bytes:
+                self.known[piece] = tuple(self.encode_piece(raw))
+            else:
+                by_width.setdefault(-(-len(raw) // 8) * 8, []).append((piece, raw))
+        for width, group in by_width.items():
+            for (piece, _), tokens in zip(group, self.merge_all([raw for _, raw in group], width)):
+                self.known[piece] = tokens
+
+    def merge_all(self, pieces: list[bytes], width: int) -> list[tuple[int, ...]]:
+        """``merge`` for many pieces of at most ``width`` bytes at once: a row for each."""
+        lengths = np.array([len(piece) for piece in pieces])
+        codes = np.frombuffer(b"".join(piece.ljust(width, b"\0") for piece in pieces), np.uint8)
+        places = np.arange(width)
+        # A column more than the widest piece, so that every token has a right neighbour.
+        tokens = np.full((len(pieces), width + 1), -1)
+        tokens[:, :width] = np.where(places < lengths[:, None], self.byte_ids[codes].reshape(-1, width), -1)
+        ranks = self.pair_ranks(tokens[:, :-1], tokens[:, 1:])
+        rows = np.arange(len(pieces))
+        active, active_ranks = tokens.copy(), ranks
+        while len(rows):
+            at = active_ranks.argmin(axis=1)
+            lowest = active_ranks[np.arange(len(rows)), at]
+            done = lowest == UNRANKED
+            tokens[rows[done]] = active[done]
+            rows, at, lowest = rows[~done], at[~done], lowest[~done]
+            each = np.arange(len(rows))
+            # Close the gap that the right half of the merged pair leaves.
+            source = np.minimum(places + (places > at[:, None]), width)
+            active_ranks = np.take_along_axis(np.pad(active_ranks[~done], ((0, 0), (0, 1)), constant_values=UNRANKED),
+                                              source, axis=1)
+            active = np.pad(np.take_along_axis(active[~done], source, axis=1), ((0, 0), (0, 1)), constant_values=-1)
+            active[each, at] = lowest
+            active_ranks[each, at] = self.pair_ranks(lowest, active[each, at + 1])
+            before = np.maximum(at - 1, 0)
+            active_ranks[each, before] = self.pair_ranks(active[each, before], active[each, before + 1])
+        counts = (tokens >= 0).sum(axis=1).tolist()
+        return [tuple(row[:count]) for row, count in zip(tokens.tolist(), counts)]
+
+    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of every two neighbours' merger; ``UNRANKED`` where they make no token."""
+        keys = np.where((left < 0) | (right < 0), UNRANKED, left << 32 | right)
+        at = np.searchsorted(self.pairs, keys)
+        return np.where(self.pairs[at] == keys, self.merged[at], UNRANKED)
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Encode one piece: halve it, encode the halves, join them."""
@@ -124,6 +179,15 @@ class BytePairEncoder:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
+def stretches(text: str) -> Iterator[str]:
+    """``text`` in parts whose pieces are the pieces of the whole, to bound memory."""
+    start = 0
+    while seam := _SEAM.search(text, start + STRETCH):
+        yield text[start:seam.end()]
+        start = seam.end()
+    yield text[start:]
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The rank file's table: one base64 token and its id per line."""
     lines = Path(path).read_bytes().splitlines()
@@ -144,8 +208,7 @@ def encode_text(text: str | Column, ranks_path: str) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = encoder(ranks_path)
         for texts in batches:
-            yield pd.Series([np.array(bpe.encode(t) if t else [], dtype=np.int32) for t in texts],
-                            dtype=object)
+            yield pd.Series(bpe.encode_all(texts.tolist()), dtype=object)
 
     return ids(F.col(text) if isinstance(text, str) else text)
 
@@ -160,3 +223,18 @@ def decode_tokens(ids: str | Column, ranks_path: str) -> Column:
             yield pd.Series([None if a is None else bpe.decode(a.tolist()) for a in arrays], dtype=object)
 
     return decoded(F.col(ids) if isinstance(ids, str) else ids)
+
+
+def round_trip(text: str | Column, ranks_path: str) -> Column:
+    """A text column as struct<ids, decoded>: its token ids and the bytes they stand for,
+    made in one pass, so that the ids need not travel to Python again."""
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = encoder(ranks_path)
+        for texts in batches:
+            ids = bpe.encode_all(texts.tolist())
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                "decoded": pd.Series([bpe.decode(i.tolist()) for i in ids], dtype=object)})
+
+    return both(F.col(text) if isinstance(text, str) else text)

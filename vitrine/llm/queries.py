@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.byte_bpe import decode_tokens, encode_text
+from vitrine.llm.byte_bpe import round_trip
 from vitrine.llm.language import identify_language, learn_profiles
 from vitrine.llm.lattice import similar_vectors
 from vitrine.llm.licenses import license_notices
@@ -78,12 +78,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digest of every document's byte-level BPE ids, and the digest of
     the bytes they decode to."""
-    ranks = rank_file()
     encoded = (read_table(spark, tables_dir, "documents")
-               .select("doc_id", encode_text("text", ranks).alias("ids")))
+               .select("doc_id", round_trip("text", rank_file()).alias("r")).select("doc_id", "r.*"))
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2(decode_tokens("ids", ranks), 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
