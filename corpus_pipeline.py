@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.byte_bpe import decode_tokens, encode_text
+from vitrine.llm.byte_bpe import round_trip
 from vitrine.llm.language import UNKNOWN, identify_language, learn_profiles
 from vitrine.llm.minhash import near_duplicates
 from vitrine.llm.mixing import mix_sources
@@ -58,12 +58,11 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to exactly that text."""
-    ranks = rank_file()
-    encoded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"),
-                          encode_text("text", ranks).alias("token_ids"))
-    return encoded.select("doc_id", "lang", "source", "token_ids",
-                          F.size("token_ids").cast("bigint").alias("n_tokens"),
-                          (decode_tokens("token_ids", ranks) == F.col("text").cast("binary")).alias("is_lossless"))
+    text = F.coalesce("text", F.lit(""))
+    encoded = docs.select("doc_id", "lang", "source", text.alias("text"), round_trip(text, rank_file()).alias("r"))
+    return encoded.select("doc_id", "lang", "source", F.col("r.ids").alias("token_ids"),
+                          F.size("r.ids").cast("bigint").alias("n_tokens"),
+                          (F.col("r.decoded") == F.col("text").cast("binary")).alias("is_lossless"))
 
 
 STAGES = [
