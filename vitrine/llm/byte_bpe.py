@@ -50,11 +50,12 @@ class BytePairEncoder:
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(SPLIT_PATTERN).findall
         self.leaf_bytes = max(leaf_bytes, 1)
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)])
+        self.known: dict[str, bytes] = {}  # a piece's ids as the bytes of an int32 array
         pairs = sorted((ranks[token[:at]] << 32 | ranks[token[at:]], rank) for token, rank in ranks.items()
                        for at in range(1, len(token)) if token[:at] in ranks and token[at:] in ranks)
         self.pairs, self.merged = np.array([*pairs, (UNRANKED, UNRANKED)]).T.copy()
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)])
+        self.byte_pairs = self.pair_ranks(self.byte_ids[:, None], self.byte_ids)
 
     def encode(self, text: str) -> list[int]:
         """Token ids of ``text``; special tokens' strings are ordinary text."""
@@ -72,8 +73,7 @@ class BytePairEncoder:
                 self.learn(set().union(*(pieces for _, pieces in waiting)).difference(self.known))
                 for owner, pieces in waiting:
                     if pieces:
-                        ids[owner].append(np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)),
-                                                      np.int32))
+                        ids[owner].append(np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32))
                 waiting, characters = [], 0
                 if len(self.known) > REMEMBERED:
                     self.known.clear()
@@ -85,48 +85,54 @@ class BytePairEncoder:
         for piece in pieces:
             raw = piece.encode("utf-8", "replace")
             if raw in self.ranks:
-                self.known[piece] = (self.ranks[raw],)
+                self.known[piece] = np.int32(self.ranks[raw]).tobytes()
             elif len(raw) > self.leaf_bytes:
-                self.known[piece] = tuple(self.encode_piece(raw))
+                self.known[piece] = np.array(self.encode_piece(raw), np.int32).tobytes()
             else:
                 by_width.setdefault(-(-len(raw) // 8) * 8, []).append((piece, raw))
         for width, group in by_width.items():
-            for (piece, _), tokens in zip(group, self.merge_all([raw for _, raw in group], width)):
-                self.known[piece] = tokens
-
-    def merge_all(self, pieces: list[bytes], width: int) -> list[tuple[int, ...]]:
-        """``merge`` for many pieces of at most ``width`` bytes at once: a row for each."""
+            ids, ends = self.merge_all([raw for _, raw in group], width)
+            start, raw_ids = 0, ids.tobytes()
+            for (piece, _), end in zip(group, (ends * ids.itemsize).tolist()):
+                self.known[piece] = raw_ids[start:end]
+                start = end
+
+    def merge_all(self, pieces: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+        """``merge`` for many pieces of at most ``width`` bytes at once, a row for each:
+        all their ids in one array, and where each piece's ids end in it."""
+        count = len(pieces)
         lengths = np.array([len(piece) for piece in pieces])
-        codes = np.frombuffer(b"".join(piece.ljust(width, b"\0") for piece in pieces), np.uint8)
-        places = np.arange(width)
-        # A column more than the widest piece, so that every token has a right neighbour.
-        tokens = np.full((len(pieces), width + 1), -1)
-        tokens[:, :width] = np.where(places < lengths[:, None], self.byte_ids[codes].reshape(-1, width), -1)
-        ranks = self.pair_ranks(tokens[:, :-1], tokens[:, 1:])
-        rows = np.arange(len(pieces))
-        active, active_ranks = tokens.copy(), ranks
+        codes = np.frombuffer(b"".join(piece.ljust(width, b"\0") for piece in pieces), np.uint8).reshape(-1, width)
+        places = np.arange(width + 1)
+        # One column more than the widest piece; -1 stands where no token is.
+        tokens = np.full((count, width + 1), -1)
+        tokens[:, :width] = np.where(places[:-1] < lengths[:, None], self.byte_ids[codes], -1)
+        ranks = np.full((count, width + 1), UNRANKED)
+        ranks[:, :width - 1] = np.where(places[1:width] < lengths[:, None], self.byte_pairs[codes[:, :-1], codes[:, 1:]],
+                                        UNRANKED)
+        # A merged pair stays in its left place; the places beside each token skip the gaps.
+        after = np.tile(np.minimum(places + 1, width), (count, 1))
+        before = np.tile(np.maximum(places - 1, 0), (count, 1))
+        rows = np.arange(count)
         while len(rows):
-            at = active_ranks.argmin(axis=1)
-            lowest = active_ranks[np.arange(len(rows)), at]
-            done = lowest == UNRANKED
-            tokens[rows[done]] = active[done]
-            rows, at, lowest = rows[~done], at[~done], lowest[~done]
-            each = np.arange(len(rows))
-            # Close the gap that the right half of the merged pair leaves.
-            source = np.minimum(places + (places > at[:, None]), width)
-            active_ranks = np.take_along_axis(np.pad(active_ranks[~done], ((0, 0), (0, 1)), constant_values=UNRANKED),
-                                              source, axis=1)
-            active = np.pad(np.take_along_axis(active[~done], source, axis=1), ((0, 0), (0, 1)), constant_values=-1)
-            active[each, at] = lowest
-            active_ranks[each, at] = self.pair_ranks(lowest, active[each, at + 1])
-            before = np.maximum(at - 1, 0)
-            active_ranks[each, before] = self.pair_ranks(active[each, before], active[each, before + 1])
-        counts = (tokens >= 0).sum(axis=1).tolist()
-        return [tuple(row[:count]) for row, count in zip(tokens.tolist(), counts)]
+            at = ranks[rows].argmin(axis=1)
+            lowest = ranks[rows, at]
+            some = lowest != UNRANKED
+            rows, at, lowest = rows[some], at[some], lowest[some]
+            gone = after[rows, at]
+            following, previous = after[rows, gone], before[rows, at]
+            tokens[rows, at], tokens[rows, gone], ranks[rows, gone] = lowest, -1, UNRANKED
+            after[rows, at], before[rows, following] = following, at
+            ranks[rows, at] = self.pair_ranks(lowest, tokens[rows, following])
+            inner = at > 0
+            rows_in, previous = rows[inner], previous[inner]
+            ranks[rows_in, previous] = self.pair_ranks(tokens[rows_in, previous], lowest[inner])
+        there = tokens >= 0
+        return tokens[there].astype(np.int32), there.sum(axis=1).cumsum()
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of every two neighbours' merger; ``UNRANKED`` where they make no token."""
-        keys = np.where((left < 0) | (right < 0), UNRANKED, left << 32 | right)
+        keys = np.where(right < 0, UNRANKED, left << 32 | right)
         at = np.searchsorted(self.pairs, keys)
         return np.where(self.pairs[at] == keys, self.merged[at], UNRANKED)
 
@@ -188,6 +194,19 @@ def stretches(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def portions(texts: pd.Series) -> Iterator[list[str | None]]:
+    """A batch in parts of about ``STRETCH`` characters, so that results leave early."""
+    part, characters = [], 0
+    for text in texts:
+        part.append(text)
+        characters += len(text or "")
+        if characters >= STRETCH:
+            yield part
+            part, characters = [], 0
+    if part:
+        yield part
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The rank file's table: one base64 token and its id per line."""
     lines = Path(path).read_bytes().splitlines()
@@ -208,7 +227,8 @@ def encode_text(text: str | Column, ranks_path: str) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = encoder(ranks_path)
         for texts in batches:
-            yield pd.Series(bpe.encode_all(texts.tolist()), dtype=object)
+            for part in portions(texts):
+                yield pd.Series(bpe.encode_all(part), dtype=object)
 
     return ids(F.col(text) if isinstance(text, str) else text)
 
@@ -233,8 +253,9 @@ def round_trip(text: str | Column, ranks_path: str) -> Column:
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = encoder(ranks_path)
         for texts in batches:
-            ids = bpe.encode_all(texts.tolist())
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                                "decoded": pd.Series([bpe.decode(i.tolist()) for i in ids], dtype=object)})
+            for part in portions(texts):
+                ids = bpe.encode_all(part)
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                    "decoded": pd.Series([bpe.decode(i.tolist()) for i in ids], dtype=object)})
 
     return both(F.col(text) if isinstance(text, str) else text)
