@@ -31,6 +31,10 @@ from pyspark.sql import functions as F
 # The split pattern that belongs to the published rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# What it means for ASCII texts, in terms of the faster standard module.
+ASCII_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
+                 r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+
 # Before a single blank between two words the pattern always starts a new piece, whatever
 # went before, so a long text can be cut there.
 _SEAM = re.compile(r"\S(?= \S)")
@@ -38,7 +42,7 @@ STRETCH = 1_000_000   # characters that are encoded together; longer texts are c
 
 LEAF_BYTES = 32       # pieces up to this length are merged directly
 WINDOW_TOKENS = 4     # tokens on each side of a seam that are re-encoded first
-REMEMBERED = 200_000  # pieces whose encoding a process keeps
+REMEMBERED = 500_000  # pieces whose encoding a process keeps
 UNRANKED = 1 << 62    # stands for the rank of a pair that is no token
 
 
@@ -48,7 +52,8 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int], leaf_bytes: int = LEAF_BYTES):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.pieces = regex.compile(SPLIT_PATTERN).findall
+        self.any_pieces = regex.compile(SPLIT_PATTERN).findall
+        self.ascii_pieces = re.compile(ASCII_PATTERN).findall
         self.leaf_bytes = max(leaf_bytes, 1)
         self.known: dict[str, bytes] = {}  # a piece's ids as the bytes of an int32 array
         pairs = sorted((ranks[token[:at]] << 32 | ranks[token[at:]], rank) for token, rank in ranks.items()
@@ -79,9 +84,13 @@ class BytePairEncoder:
                     self.known.clear()
         return [np.concatenate(parts) for parts in ids]
 
+    def pieces(self, text: str) -> list[str]:
+        """The matches of the split pattern."""
+        return self.ascii_pieces(text) if text.isascii() else self.any_pieces(text)
+
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode pieces and remember the results: short ones together, long ones by halves."""
-        by_width: dict[int, list[tuple[str, bytes]]] = {}
+        by_width: dict[int, dict[str, bytes]] = {}
         for piece in pieces:
             raw = piece.encode("utf-8", "replace")
             if raw in self.ranks:
@@ -89,11 +98,11 @@ class BytePairEncoder:
             elif len(raw) > self.leaf_bytes:
                 self.known[piece] = np.array(self.encode_piece(raw), np.int32).tobytes()
             else:
-                by_width.setdefault(-(-len(raw) // 8) * 8, []).append((piece, raw))
+                by_width.setdefault(-(-len(raw) // 8) * 8, {})[piece] = raw
         for width, group in by_width.items():
-            ids, ends = self.merge_all([raw for _, raw in group], width)
+            ids, ends = self.merge_all(list(group.values()), width)
             start, raw_ids = 0, ids.tobytes()
-            for (piece, _), end in zip(group, (ends * ids.itemsize).tolist()):
+            for piece, end in zip(group, (ends * ids.itemsize).tolist()):
                 self.known[piece] = raw_ids[start:end]
                 start = end
 
