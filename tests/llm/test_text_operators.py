@@ -7,7 +7,8 @@ import re
 import pytest
 import tiktoken
 
-from vitrine.llm.byte_bpe import SPLIT_PATTERN, BytePairEncoder, decode_tokens, encode_text, read_ranks
+from vitrine.llm import byte_bpe
+from vitrine.llm.byte_bpe import SPLIT_PATTERN, BytePairEncoder, decode_tokens, encode_text, read_ranks, round_trip
 from vitrine.llm.language import UNKNOWN, identify_language, learn_profiles, nearest_language
 from vitrine.llm.licenses import PHRASES, notices
 from vitrine.llm.main_text import extract
@@ -55,6 +56,23 @@ def test_tree_reduction_encodes_as_one_pass_does(rank_path, leaf_bytes):
         assert tree.decode(ids) == text.encode()
 
 
+def test_cutting_long_texts_leaves_their_tokens_alone(rank_path, monkeypatch):
+    tree = BytePairEncoder(read_ranks(rank_path))
+    texts = ["one two  three\n four, five 's é 漢字 " * 20, None, "", "x" * 300, "a b c d e f g"]
+    whole = [ids.tolist() for ids in tree.encode_all(texts)]
+    monkeypatch.setattr(byte_bpe, "STRETCH", 7)
+    assert [ids.tolist() for ids in tree.encode_all(texts)] == whole
+    assert whole[1] == whole[2] == []
+
+
+def test_one_pass_gives_the_ids_and_bytes_of_the_two_steps(spark, rank_path):
+    texts = [None, "", "plain text", "naïve 😀 text"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = rows.select(encode_text("text", rank_path).alias("i"), round_trip("text", rank_path).alias("r")).collect()
+    assert [r["r"]["ids"] for r in found] == [r["i"] for r in found]
+    assert [bytes(r["r"]["decoded"]).decode() for r in found] == [t or "" for t in texts]
+
+
 def test_tokens_round_trip_in_spark(spark, rank_path):
     texts = ["plain words", "  ünï\tcode  \n", "x" * 5000, "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(encode_text("text", rank_path).alias("i"))
