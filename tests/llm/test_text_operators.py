@@ -106,3 +106,26 @@ def test_main_text_leaves_page_furniture_out():
         <footer>&copy; nobody</footer>"""
     assert extract(page) == "Title\nFirst & long enough, with commas, to count.\nSecond one.\na\nb"
     assert extract(None) == extract("") == extract("<p>") == ""
+
+
+def paragraphs(word, count):
+    return [f"{word} {i}, a sentence that is long enough, with commas, to count." for i in range(count)]
+
+
+def marked_up(texts):
+    return "".join(f"<p>{t}</p>" for t in texts)
+
+
+def test_main_text_survives_names_that_sound_like_furniture():
+    story, other = paragraphs("Story", 6), paragraphs("Other", 2)
+    ad = f"<div class=ad>{marked_up(other)}</div>"
+    headed = f"<h2 id=related-work>Related work</h2>{marked_up(story)}<h2 id=social-impact>Impact <i class=share>now</i></h2>"
+    whole = "\n".join(story)
+    assert extract(f"<article>{headed}{ad}</article>") == f"Related work\n{whole}\nImpact now"
+    assert extract(f"<body><div class='content with-sidebar'>{marked_up(story)}{ad}</div>{ad}") == whole
+    assert extract(f"<body><form id=page><div>{marked_up(story)}</div>{ad}<nav>Menu</nav></form>") == whole
+    assert extract("<form><p>Short.</form>") == "Short."
+    # Furniture stays out even where it is longer than the text.
+    long_comments = f"<div id=comments>{marked_up(paragraphs('Reader', 20))}</div>"
+    assert extract(f"<body><div>{marked_up(story)}</div><div>{long_comments}</div>") == whole
+    assert extract(f"<body>{ad}<article><h1>Brief</h1></article>") == "Brief"

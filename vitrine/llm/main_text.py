@@ -3,13 +3,16 @@
 Every block of running text earns points for its length and its commas and passes them to
 the elements around it, less to those further out. An element's score is discounted by the
 share of its text that is link text. The best element and those of its siblings that look
-like part of the same text are kept; navigation, adverts, forms, reader comments and the
-like are recognised by element name, role, class or id and never count.
+like part of the same text are kept; navigation, adverts, reader comments and the like are
+recognised by element name, role, class or id and never count. A class or id is only a hint:
+headings and paragraphs stay whatever they are called, and so does a container or form that
+holds most of the page's text.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -21,10 +24,12 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split())
 # Elements that never hold main text.
-DROPPED = frozenset("""aside audio button canvas datalist dialog footer form head iframe input map menu nav
+DROPPED = frozenset("""aside audio button canvas datalist dialog footer head iframe input map menu nav
     noscript object script select style svg template textarea title video""".split())
 # Elements that read as text when they stand beside the best container.
 TEXTUAL = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
+# Elements that are never left out for their own class or id, nor is anything in them.
+NAMED_FREELY = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 # An opening tag ends an element of these names that is still open inside the given scope.
 CLOSED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"})}
@@ -33,23 +38,26 @@ FURNITURE = frozenset("""ad ads adbox advert advertisement adverts alert banner
     comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice
     notices overlay pager pagination popup promo promoted promotion reader-comments related respond share sharing
     sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split())
+COMMENT_SECTIONS = frozenset("comments comment-list commentlist disqus_thread respond".split())
 FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
+# How surely an element's name marks it as furniture; see ``_left_out``.
+HINTED, NAMED, COMMENTS = 1, 2, 3
 SHORT_BLOCK = 25      # shorter blocks earn no points
 SIBLING_SHARE = 0.2   # of the best score that a sibling container needs
 MOST_LINKS = 0.5      # share of link text above which a textual sibling is left out
 
 
 class _Tree(HTMLParser):
-    """Elements in page order as parallel lists, and blocks of text with their element."""
+    """Elements in page order as parallel lists, and blocks of text with their element. A
+    block's parts are (innermost element, text, whether it is link text)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.dropped = ["#page"], [-1], [False]
+        self.tags, self.parents, self.dropped, self.doubts = ["#page"], [-1], [False], [0]
         self.open = [0]
-        self.blocks: list[tuple[int, list[str]]] = []
-        self.link_chars: dict[int, int] = {}
+        self.blocks: list[tuple[int, list[tuple[int, str, bool]]]] = []
         self.fresh = True
 
     def handle_starttag(self, tag, attrs):
@@ -64,6 +72,7 @@ class _Tree(HTMLParser):
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.dropped.append(inside or self._is_furniture(tag, dict(attrs)))
+        self.doubts.append(self._doubt(tag, dict(attrs)))
         self.open.append(len(self.tags) - 1)
 
     def handle_startendtag(self, tag, attrs):
@@ -86,10 +95,7 @@ class _Tree(HTMLParser):
                 element = self.parents[element]
             self.blocks.append((element, []))
             self.fresh = False
-        self.blocks[-1][1].append(data)
-        if any(self.tags[e] == "a" for e in self.open):
-            block = len(self.blocks) - 1
-            self.link_chars[block] = self.link_chars.get(block, 0) + len(data.strip())
+        self.blocks[-1][1].append((self.open[-1], data, any(self.tags[e] == "a" for e in self.open)))
 
     def _imply_ends(self, tag: str) -> None:
         ended, scope = CLOSED_BY.get(tag, (set(), set()))
@@ -104,17 +110,67 @@ class _Tree(HTMLParser):
     def _is_furniture(self, tag: str, attrs: dict) -> bool:
         if tag in DROPPED or tag == "header" and not self._within_article():
             return True
-        if tag in ("html", "body", "article", "main") and (attrs.get("class") or "").lower() not in FURNITURE:
+        if tag in ("html", "body", "article", "main"):
             return False
-        if (attrs.get("role") or "").lower() in FURNITURE_ROLES or "hidden" in attrs:
-            return True
+        return (attrs.get("role") or "").lower() in FURNITURE_ROLES or "hidden" in attrs
+
+    def _doubt(self, tag: str, attrs: dict) -> int:
+        if tag in NAMED_FREELY or any(self.tags[e] in NAMED_FREELY for e in self.open):
+            return 0
+        if tag in ("html", "body", "article", "main") and (attrs.get("class") or "").lower() not in FURNITURE:
+            return 0
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        return any(part.lower() in FURNITURE for part in _NAME_PARTS.findall(names))
+        whole = set(names.lower().split())
+        if whole & COMMENT_SECTIONS:
+            return COMMENTS
+        if whole & FURNITURE and not self._within_article():
+            return NAMED
+        return HINTED if tag == "form" or any(part.lower() in FURNITURE for part in _NAME_PARTS.findall(names)) else 0
 
     def _within_article(self) -> bool:
         return any(self.tags[e] == "article" for e in self.open)
 
 
+def _left_out(tree: _Tree) -> list[bool]:
+    """Which elements are furniture by their name, or lie in one that is.
+
+    A doubtful element is left out if it holds no more than half of the text. Sections of
+    reader comments are left out at any length, and so are containers named after furniture
+    beside an article that the page declares. If no text remained, the fullest stay.
+    """
+    count, parents, doubts = len(tree.tags), tree.parents, tree.doubts
+    if not any(doubts):
+        return [False] * count
+    chars = [0] * count
+    for _, parts in tree.blocks:
+        for element, data, in_link in parts:
+            chars[element] += 0 if in_link else len(data.strip())
+
+    def inherited(holds: Callable[[int], bool]) -> list[bool]:
+        found = [holds(0)]
+        for element in range(1, count):
+            found.append(found[parents[element]] or holds(element))
+        return found
+
+    def summed(own: list[int]) -> list[int]:
+        held = list(own)
+        for element in range(count - 1, 0, -1):
+            held[parents[element]] += held[element]
+        return held
+
+    doubtful, in_article = inherited(lambda e: doubts[e] > 0), inherited(lambda e: tree.tags[e] == "article")
+    declared = any(n and a and not d for n, a, d in zip(chars, in_article, doubtful))
+    sure = inherited(lambda e: doubts[e] >= (NAMED if declared else COMMENTS))
+    held = summed([0 if s else n for n, s in zip(chars, sure)])
+    out = inherited(lambda e: sure[e] or doubts[e] > 0 and 2 * held[e] <= held[0])
+    whole = summed(chars)
+    for least in sorted({whole[e] for e in range(count) if doubts[e]}, reverse=True):
+        if any(n and not o for n, o in zip(chars, out)):
+            break
+        out = inherited(lambda e: doubts[e] > 0 and whole[e] < least)
+    return out
+
+
 def extract(html: str | None) -> str:
     """The main text of one page: its blocks in page order, one per line, white space
     inside a block reduced to single spaces. Empty for a null or empty page."""
@@ -125,12 +181,13 @@ def extract(html: str | None) -> str:
     tree.close()
     count = len(tree.tags)
     points, chars, links = [0.0] * count, [0] * count, [0] * count
+    out = _left_out(tree)
     texts = []
-    for number, (element, parts) in enumerate(tree.blocks):
-        text = " ".join("".join(parts).split())
+    for element, parts in tree.blocks:
+        text = " ".join("".join(data for inner, data, _ in parts if not out[inner]).split())
         texts.append(text)
         chars[element] += len(text)
-        links[element] += tree.link_chars.get(number, 0)
+        links[element] += sum(len(data.strip()) for inner, data, in_link in parts if in_link and not out[inner])
         if len(text) >= SHORT_BLOCK and not tree.tags[element].startswith("h"):
             earned = 1.0 + text.count(",") + min(len(text) / 100, 3.0)
             # A paragraph's points go to what contains it; loose text counts for its own element.
@@ -150,7 +207,7 @@ def extract(html: str | None) -> str:
     best = max(range(count), key=lambda e: (scores[e], e))
     if scores[best] == 0:
         # No running text at all: take the article, or else the page.
-        best = next((e for e, tag in enumerate(tree.tags) if tag == "article" and not tree.dropped[e]), 0)
+        best = next((e for e, tag in enumerate(tree.tags) if tag == "article" and not tree.dropped[e] and not out[e]), 0)
     # An element the page itself declares to be the article is kept whole.
     around = best
     while around > 0:
