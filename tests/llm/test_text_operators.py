@@ -129,3 +129,14 @@ def test_main_text_survives_names_that_sound_like_furniture():
     long_comments = f"<div id=comments>{marked_up(paragraphs('Reader', 20))}</div>"
     assert extract(f"<body><div>{marked_up(story)}</div><div>{long_comments}</div>") == whole
     assert extract(f"<body>{ad}<article><h1>Brief</h1></article>") == "Brief"
+
+
+def test_main_text_keeps_short_sections_beside_long_ones():
+    long, short = paragraphs("Long", 20), paragraphs("Short", 2)
+    whole = "\n".join(long + short)
+    links = "".join(f"<p><a href=x>{t}</a></p>" for t in paragraphs("Link", 3))
+    first, second = f"<section>{marked_up(long)}</section>", f"<section>{marked_up(short)}</section>"
+    assert extract(f"<div>{first}{second}<section>{links}</section></div>") == whole
+    assert extract(f"<div><div>{first}</div><div>{links}</div><div>{second}</div></div>") == whole
+    assert extract(f"<div>{first}{short[0]}<br></div>") == "\n".join(long + short[:1])
+    assert extract(f"<div><article>{marked_up(long)}</article></div><div><article>{marked_up(short)}</article></div>") == whole

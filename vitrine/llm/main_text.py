@@ -2,8 +2,8 @@
 
 Every block of running text earns points for its length and its commas and passes them to
 the elements around it, less to those further out. An element's score is discounted by the
-share of its text that is link text. The best element and those of its siblings that look
-like part of the same text are kept; navigation, adverts, reader comments and the like are
+share of its text that is link text. The best element is kept, and around it all other
+running text with few links, however short beside the best; navigation, adverts, reader comments and the like are
 recognised by element name, role, class or id and never count. A class or id is only a hint:
 headings and paragraphs stay whatever they are called, and so does a container or form that
 holds most of the page's text.
@@ -26,7 +26,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 # Elements that never hold main text.
 DROPPED = frozenset("""aside audio button canvas datalist dialog footer head iframe input map menu nav
     noscript object script select style svg template textarea title video""".split())
-# Elements that read as text when they stand beside the best container.
+# Elements that read as text at any length when they stand beside the best container.
 TEXTUAL = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 # Elements that are never left out for their own class or id, nor is anything in them.
 NAMED_FREELY = frozenset("h1 h2 h3 h4 h5 h6 p".split())
@@ -45,8 +45,7 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 # How surely an element's name marks it as furniture; see ``_left_out``.
 HINTED, NAMED, COMMENTS = 1, 2, 3
 SHORT_BLOCK = 25      # shorter blocks earn no points
-SIBLING_SHARE = 0.2   # of the best score that a sibling container needs
-MOST_LINKS = 0.5      # share of link text above which a textual sibling is left out
+MOST_LINKS = 0.5      # share of link text from which text beside the best element is left out
 
 
 class _Tree(HTMLParser):
@@ -180,15 +179,18 @@ def extract(html: str | None) -> str:
     tree.feed(html)
     tree.close()
     count = len(tree.tags)
-    points, chars, links = [0.0] * count, [0] * count, [0] * count
+    points, chars, links, runs = [0.0] * count, [0] * count, [0] * count, [False] * count
     out = _left_out(tree)
-    texts = []
+    texts, loose = [], []
     for element, parts in tree.blocks:
         text = " ".join("".join(data for inner, data, _ in parts if not out[inner]).split())
         texts.append(text)
         chars[element] += len(text)
-        links[element] += sum(len(data.strip()) for inner, data, in_link in parts if in_link and not out[inner])
+        linked = sum(len(data.strip()) for inner, data, in_link in parts if in_link and not out[inner])
+        links[element] += linked
+        loose.append(len(text) >= SHORT_BLOCK and linked < MOST_LINKS * len(text))
         if len(text) >= SHORT_BLOCK and not tree.tags[element].startswith("h"):
+            runs[element] = True
             earned = 1.0 + text.count(",") + min(len(text) / 100, 3.0)
             # A paragraph's points go to what contains it; loose text counts for its own element.
             holder = tree.parents[element] if tree.tags[element] in TEXTUAL or tree.tags[element] == "li" else element
@@ -199,6 +201,7 @@ def extract(html: str | None) -> str:
     for element in range(count - 1, 0, -1):
         chars[tree.parents[element]] += chars[element]
         links[tree.parents[element]] += links[element]
+        runs[tree.parents[element]] |= runs[element]
 
     def link_share(element: int) -> float:
         return min(links[element] / chars[element], 1.0) if chars[element] else 0.0
@@ -214,14 +217,25 @@ def extract(html: str | None) -> str:
         if tree.tags[around] == "article":
             best = around
         around = tree.parents[around]
+    # Text is often cut into sections, at any depth. Beside a declared article, further out
+    # than its siblings, only other articles belong to the text.
+    declared = tree.tags[best] == "article"
+    articles = [tag == "article" for tag in tree.tags]
+    for element in range(count - 1, 0, -1):
+        articles[tree.parents[element]] |= articles[element]
+    above, around = set(), tree.parents[best]
+    while around >= 0:
+        above.add(around)
+        around = tree.parents[around]
     kept = [False] * count
     for element in range(count):
         parent = tree.parents[element]
-        sibling = parent >= 0 and parent == tree.parents[best] and (
-            scores[element] >= SIBLING_SHARE * scores[best] > 0
-            or tree.tags[element] in TEXTUAL and link_share(element) < MOST_LINKS)
-        kept[element] = element == best or sibling or parent >= 0 and kept[parent]
-    return "\n".join(text for (element, _), text in zip(tree.blocks, texts) if text and kept[element])
+        beside = (parent in above and element not in above and link_share(element) < MOST_LINKS
+                  and (runs[element] or tree.tags[element] in TEXTUAL)
+                  and (not declared or parent == tree.parents[best] or articles[element]))
+        kept[element] = element == best or beside or parent >= 0 and kept[parent]
+    return "\n".join(text for (element, _), text, is_loose in zip(tree.blocks, texts, loose)
+                     if text and (kept[element] or is_loose and element in above and not declared))
 
 
 def main_text(html: str | Column) -> Column:
