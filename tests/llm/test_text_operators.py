@@ -12,7 +12,7 @@ from vitrine.llm.byte_bpe import SPLIT_PATTERN, BytePairEncoder, decode_tokens,
 from vitrine.llm.language import UNKNOWN, identify_language, learn_profiles, nearest_language
 from vitrine.llm.licenses import PHRASES, notices
 from vitrine.llm.main_text import extract
-from vitrine.llm.secret_scan import RULES, find_secrets, mask_secrets, scanner, text_spans
+from vitrine.llm.secret_scan import RULES, _masked, find_secrets, mask_secrets, scanner, text_spans
 
 
 def test_secret_spans_equal_regular_expressions():
@@ -37,6 +37,25 @@ def test_secrets_are_masked_and_odd_texts_pass(spark):
     assert [(len(r["spans"]), r["m"]) for r in found.collect()] == [(1, "é [assign] end"), (0, ""), (0, None)]
 
 
+@pytest.mark.parametrize("name", ["PRIVATE KEY", "RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\\n", "\n  "])
+def test_nothing_of_a_private_key_stays(name, line_end):
+    # Made-up keys: random characters between the markers.
+    draw, scan = random.Random(3), scanner(RULES)
+    lines = ["".join(draw.choices("ABCxyz019+/", k=64)) for _ in range(20)] + ["Qk9=", "=aB3d"]
+    fields = ["Proc-Type: 4,ENCRYPTED", "Comment: made-up - for a test", ""]
+    begin, end = f"-----BEGIN {name}-----", f"-----END {name}-----"
+
+    def masked(text):
+        return _masked(text, [{"kind": k, "start": s, "end": e} for k, s, e in text_spans(text, scan)])
+
+    for body in (lines, fields + lines):
+        key = line_end.join([begin, *body])
+        assert masked(f"é one {key}{line_end}{end} two. {key}{line_end}{end}") == "é one [private_key] two. [private_key]"
+        assert masked(f"one {key}") == "one [private_key]"
+    assert masked(f"A file with {begin}\nholds a key - keep it.") == "A file with [private_key]\nholds a key - keep it."
+
+
 @pytest.fixture(scope="module")
 def rank_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

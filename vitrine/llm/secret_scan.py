@@ -29,20 +29,32 @@ class Rule:
     A match must keep matching as it grows, as patterns that end in a repeated class or
     have one length do: a rule's match never lies strictly inside another of its matches.
     Give minimum lengths by ``tail``; long counted repeats multiply the combined states.
+    ``rest`` may follow a match of ``pattern`` and then belongs to it; only the rule's own
+    automaton reads it, so it may be as involved as it needs to be.
     """
 
     kind: str
     pattern: str
     tail: int = 1
+    rest: str = ""
 
 
 ASSIGNED, ACCESS_KEY, HEX_KEY = "assign", "access", "hex"
 
+# A private key reaches from its BEGIN to its END marker. Where the text breaks off before
+# that, it is the header fields and lines of key characters that follow; line ends may be escaped.
+_KEY_NAME = r"[A-Z ]*PRIVATE KEY( BLOCK)?-----"
+_UP_TO_DASHES = r"([^\-]|-[^\-]|--[^\-]|---[^\-]|----[^\-])*"
+_LINE_END = r"[\x20\x09]*(\x0D?\x0A|(\\r)?\\n)[\x20\x09]*"
+_KEY_LINES = (rf"({_LINE_END}([A-Za-z\-]+:[^\x0A\\]*)?)*{_LINE_END}[A-Za-z0-9+/=]{{16}}[A-Za-z0-9+/=]*"
+              rf"(({_LINE_END})+[A-Za-z0-9+/=]+)*")
+
 RULES = (
     Rule(ASSIGNED, r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=\-]+""", 6),
     Rule(ACCESS_KEY, r"AKIA[A-Z0-9]+", 16),
     Rule(HEX_KEY, r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN {_KEY_NAME}",
+         rest=rf"{_UP_TO_DASHES}-----END {_KEY_NAME}|{_KEY_LINES}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_\-]+\.eyJ[A-Za-z0-9_\-]+\.[A-Za-z0-9_\-]+"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9\-]+", 10),
     Rule("code_host_token", r"gh[opsu]_[A-Za-z0-9]+", 36),
@@ -57,7 +69,8 @@ class Scanner:
         patterns = [r.pattern for r in rules]
         self.combined = compile_patterns(patterns, anywhere=True)
         self.search = [compile_patterns([p], anywhere=True) for p in patterns]
-        self.forward = [compile_patterns([p], anywhere=False) for p in patterns]
+        self.forward = [compile_patterns([f"{r.pattern}({r.rest})?" if r.rest else r.pattern], anywhere=False)
+                        for r in rules]
         self.backward = [compile_patterns([p], anywhere=False, backwards=True) for p in patterns]
 
     def scan(self, data: bytes) -> list[tuple[int, int, int]]:
