@@ -117,6 +117,16 @@ def test_languages_are_learned_from_labels(spark):
     assert nearest_language("word", {}) == (UNKNOWN, 0.0)
 
 
+def test_copies_of_a_text_do_not_fill_the_sample(spark):
+    texts = [("a" * n, "en") for n in range(1, 9)]
+    few, copied = (learn_profiles(spark.createDataFrame(rows, "text string, lang string"), sample_texts=size)
+                   for rows, size in ((texts + [("b c b", "en")], 9), (texts * 50 + [("b c b", "en")], 9)))
+    assert copied["en"].tolist() == few["en"].tolist()
+    # Of two texts one is learned from, whichever it is.
+    one = learn_profiles(spark.createDataFrame([("a", "en"), ("b", "en")] * 5, "text string, lang string"), sample_texts=1)
+    assert len(one["en"]) == 4
+
+
 def test_main_text_leaves_page_furniture_out():
     page = """<html><head><title>No</title></head><body><header>Site</header><nav><a href=x>Menu</a></nav>
         <div class="cookie-notice">We use cookies, all of them, always, for you.</div>

@@ -17,9 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm.tables import settle
+
 UNKNOWN = "und"
 PROFILE_GRAMS = 300    # n-grams kept per language and per text
 SAMPLE_TEXTS = 2000    # labelled texts per language that a profile is learned from
+HASH_BITS = 52         # low bits of a text's hash; the 12 above them number its block
 
 # An n-gram is one number: its code points, 21 bits each, the last one lowest.
 _BITS, _BLANK = 21, 32
@@ -56,17 +59,24 @@ def ranked(grams: np.ndarray, counts: np.ndarray, keep: int = PROFILE_GRAMS) ->
 
 def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
                    sample_texts: int = SAMPLE_TEXTS) -> dict[str, np.ndarray]:
-    """Each language's n-grams, most frequent first, learned from at most ``sample_texts`` labelled texts
-    per language (those of smallest hash). Rows without text or language are left out.
+    """Each language's n-grams, most frequent first, learned from at most ``sample_texts`` distinct
+    labelled texts per language (those of smallest hash), each counted once. Rows without text or language are left out.
 
     The profiles (300 numbers per language) are all that reaches the driver.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    pick = Window.partitionBy("lang").orderBy("key")
-    # The limit is applied on hashes; the chosen texts are fetched by a join on them.
     keyed = rows.withColumn("key", F.xxhash64("text"))
-    chosen = (keyed.select("lang", "key").withColumn("place", F.row_number().over(pick))
-              .where(F.col("place") <= sample_texts).select("lang", "key").distinct())
+    hashes = settle(keyed.select("lang", "key").distinct().withColumn("block", F.shiftright("key", HASH_BITS)))
+    # Blocks are ranges of hashes: only the first ones, up to the sample's size, need ranking.
+    before = Window.partitionBy("lang").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (hashes.groupBy("lang", "block").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+              .where(F.col("before") < sample_texts))
+    pick = Window.partitionBy("lang").orderBy("key")
+    chosen = (hashes.join(F.broadcast(blocks), ["lang", "block"], "left_semi")
+              .withColumn("place", F.row_number().over(pick)).where(F.col("place") <= sample_texts))
+    sample = (keyed.join(F.broadcast(chosen.select("lang", "key")), ["lang", "key"], "left_semi")
+              .groupBy("lang", "key").agg(F.min("text").alias("text")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -74,7 +84,7 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
                 grams, counts = gram_counts("\n".join(texts))
                 yield pd.DataFrame({"lang": language, "gram": grams, "n": counts})
 
-    counts = (keyed.join(chosen, ["lang", "key"], "left_semi").select("lang", "text")
+    counts = (sample.select("lang", "text")
               .mapInPandas(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     rank = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
