@@ -33,15 +33,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicate documents keep the one with the smallest id; of rows
-    that share an id keep one. Documents without an id are kept."""
-    found = settle(near_duplicates(docs).where("doc_id is not null"))
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = settle(found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"))
-    firsts = docs.join(settle(copies), "doc_id", "left_anti").select(docs.columns)
-    return (firsts.join(repeated, "doc_id", "left_anti").select(docs.columns)
-            .unionByName(firsts.join(repeated, "doc_id", "left_semi").select(docs.columns)
-                         .dropDuplicates(["doc_id"])))
+    """Of each group of near-duplicate documents keep the one with the smallest id; one
+    without an id only if none of them has any.
+
+    A document is an id with a text: unlike texts under one id all stay, and of rows equal in
+    both one does. Rows without an id and without words are no copies of each other.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", F.lit("|"), "text"))
+    rows = keyed.groupBy("row_key", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+    found = near_duplicates(keyed, doc_id="row_key").distinct().withColumnRenamed("doc_id", "row_key")
+    no_id = F.col("doc_id").isNull()
+    firsts = settle(found.join(rows, "row_key").groupBy("component_id")
+                    .agg(F.min(F.struct(no_id.alias("no_id"), "doc_id", "row_key",
+                                        ((F.col("n") > 1) & ~(no_id & (F.col("n_shingles") == 0))).alias("repeated")))
+                         .alias("first")).select("first.row_key", "first.repeated"))
+    once = keyed.join(firsts.where("not repeated"), "row_key", "left_semi")
+    repeated = keyed.join(firsts.where("repeated"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return once.unionByName(repeated).select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

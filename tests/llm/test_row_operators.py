@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_near_duplicates
 from vitrine.llm import passages
 from vitrine.llm.components import connected_components
 from vitrine.llm.lattice import similar_vectors
@@ -32,6 +33,15 @@ def test_near_duplicates_keep_unlike_texts_apart(spark):
     assert {r[0]: r["component_id"] for r in found.collect()} == {7: 3, 3: 3, 9: 3, 4: 4, 5: 5, 6: 5, 1: 1, 2: 2, None: 5}
 
 
+def test_near_duplicates_are_told_by_id_and_text(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(1, one), (2, one), (2, two), (2, two), (3, two + " more"), (None, one), (None, three), (None, three),
+            (None, three + " more"), (5, ""), (6, ""), (None, ""), (None, "")]
+    kept = keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    told = sorted(((r["doc_id"] or 0, r["text"].removesuffix(" more")) for r in kept))
+    assert told == sorted([(1, one), (2, two), (0, three), (5, ""), (6, ""), (0, ""), (0, "")])
+
+
 @pytest.mark.parametrize("bucket_strings", [passages.BUCKET_STRINGS, 1])
 def test_repeated_passages_go_from_later_documents(spark, monkeypatch, bucket_strings):
     monkeypatch.setattr(passages, "BUCKET_STRINGS", bucket_strings)
