@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.alignment import align_tokens
 from vitrine.llm.byte_bpe import round_trip
 from vitrine.llm.language import identify_language, learn_profiles
 from vitrine.llm.lattice import similar_vectors
@@ -16,10 +17,12 @@ from vitrine.llm.minhash import near_duplicates
 from vitrine.llm.mixing import mix_sources, word_count
 from vitrine.llm.neighbours import nearest_neighbours
 from vitrine.llm.passages import remove_repeated_passages
+from vitrine.llm.repeats import remove_repeated_strings
 from vitrine.llm.secret_scan import ACCESS_KEY, ASSIGNED, HEX_KEY, find_secrets
 from vitrine.llm.tables import read_table, settle
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -27,6 +30,11 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+def piece_file(folder: str | None = None) -> str:
+    """The sentencepiece model in the tokenizer folder (default: TOKENIZER_DIR)."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_FILE)
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts of the three basic kinds, a digest of their
     spans, and all spans as kind:start:end."""
@@ -122,3 +130,15 @@ def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that a document of smaller id already has."""
     return (remove_repeated_passages(read_table(spark, tables_dir, "documents"))
             .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def document_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, scored by the documents
+    that hold the same pairs."""
+    return align_tokens(read_table(spark, tables_dir, "documents"), rank_file(), piece_file())
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without any 200-byte string that is also found elsewhere."""
+    return (remove_repeated_strings(read_table(spark, tables_dir, "documents"), keep_first=False)
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
