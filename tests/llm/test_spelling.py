@@ -3,8 +3,10 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 from vitrine.llm import spelling
-from vitrine.llm.spelling import is_one_edit, spelling_variants
+from vitrine.llm.spelling import one_edit_apart, spelling_variants
 
 
 def edits(word, letters):
@@ -63,5 +65,9 @@ def test_chains_lead_to_the_last_form(spark):
 
 
 def test_one_edit():
-    assert is_one_edit(b"abc", b"abd") and is_one_edit(b"abc", b"ac") and is_one_edit(b"abc", b"abcd")
-    assert not is_one_edit(b"abc", b"acb") and not is_one_edit(b"abc", b"a") and not is_one_edit(b"abcd", b"bcda")
+    words = [b"abc", b"abd", b"ac", b"abcd", b"acb", b"a", b"bcda", b"bc"]
+    left, right = (side.ravel() for side in np.indices((len(words), len(words))))
+    unlike = left != right
+    apart = one_edit_apart(words, left[unlike], right[unlike])
+    assert apart.tolist() == [words[b].decode() in edits(words[a].decode(), "abcd")
+                              for a, b in zip(left[unlike], right[unlike])]

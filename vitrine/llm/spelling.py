@@ -13,6 +13,7 @@ pieces that meet pair by pair, each pair in a task of its own.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -27,7 +28,7 @@ WORD = "[A-Za-zÀ-ÿ]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = 4               # parts of the alphabet, of which near words share all but two
 BLOCK_WORDS = 20_000    # words of one block that meet in one task
-TASK_WORDS = 100_000    # words of many small blocks that one task takes together
+TASK_WORDS = 50_000     # words of many small blocks that one task takes together
 GRAM_ROWS = 512         # rows of one matrix product
 BY_USE = "etaoinsrhldcumfpgwybvkxjqz"  # letters by how often European languages use them
 
@@ -72,24 +73,33 @@ def letter_counts(words: list[bytes]) -> np.ndarray:
     return counts.reshape(len(words), len(used)).astype(np.float32)
 
 
-def is_one_edit(left: bytes, right: bytes) -> bool:
-    """Whether two different words differ by exactly one inserted, deleted or replaced letter."""
-    if len(left) > len(right):
-        left, right = right, left
-    if len(right) - len(left) > 1:
-        return False
-    at = next((i for i, (a, b) in enumerate(zip(left, right)) if a != b), len(left))
-    return left[at + (len(left) == len(right)):] == right[at + 1:]
-
-
-def close_pairs(counts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def one_edit_apart(words: list[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs of different words differ by exactly one inserted, deleted or replaced
+    letter. All pairs are read letter by letter at once; most drop out after a few."""
+    letters, length = np.frombuffer(b"".join(words) + b" ", np.uint8), np.array([len(w) for w in words])
+    start = np.cumsum(length) - length
+    shorter, longer = np.where(length[left] > length[right], (right, left), (left, right))
+    gap = length[longer] - length[shorter]
+    pair = np.flatnonzero(gap <= 1)
+    at, other, end = start[shorter[pair]], start[longer[pair]], (start + length)[shorter[pair]]
+    edited, apart = np.zeros(len(pair), bool), np.zeros(len(left), bool)
+    while len(pair):
+        done = at == end
+        apart[pair[done]] = True
+        differs = letters[at] != letters[other]
+        at = at + ~(differs & (gap[pair] == 1))
+        other, live = other + 1, ~done & ~(differs & edited)
+        pair, at, other, end, edited = pair[live], at[live], other[live], end[live], (edited | differs)[live]
+    return apart
+
+
+def close_pairs(counts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
     """Pairs of rows of one block whose counts are at a squared distance of two at most.
 
     Rows are ordered by block and length; ``ends`` is where each row's block ends. Small
     neighbouring blocks share a product.
     """
     squares, lengths = (counts * counts).sum(axis=1), counts.sum(axis=1)
-    found = [np.empty((0, 2), np.int64)]
     for top in range(0, len(counts), GRAM_ROWS):
         bottom = min(top + GRAM_ROWS, len(counts))
         for left in range(top, int(ends[bottom - 1]), GRAM_ROWS):
@@ -99,26 +109,26 @@ def close_pairs(counts: np.ndarray, ends: np.ndarray) -> np.ndarray:
             gram = counts[top:bottom] @ counts[left:right].T
             distance = squares[top:bottom, None] + squares[None, left:right] - 2 * gram
             rows, columns = np.nonzero(distance < 2.5)
-            pairs = np.stack([rows + top, columns + left], axis=1)
-            pairs = pairs[pairs[:, 0] < pairs[:, 1]]
-            found.append(pairs[pairs[:, 1] < ends[pairs[:, 0]]])
-    return np.concatenate(found)
+            pairs = np.stack([rows + top, columns + left])
+            yield pairs[:, (pairs[0] < pairs[1]) & (pairs[1] < ends[pairs[0]])]
 
 
 def _near_in_blocks(rows: pd.DataFrame) -> pd.DataFrame:
     """The near words among the rows of many blocks, each pair in its first common block."""
     rows = rows.assign(length=rows["word"].str.len()).sort_values(["key", "low", "high", "length"])
     words = [w.encode("latin-1") for w in rows["word"]]
-    block = rows[["key", "low", "high"]].to_numpy()
+    block, keys, part = rows[["key", "low", "high"]].to_numpy(), block_keys(words), rows["part"].to_numpy()
     starts = np.flatnonzero(np.concatenate([[True], (block[1:] != block[:-1]).any(axis=1)]))
     ends = np.repeat(np.append(starts[1:], len(rows)), np.diff(np.append(starts, len(rows))))
-    a, b = close_pairs(letter_counts(words), ends).T
-    keys, part = block_keys(words), rows["part"].to_numpy()
-    common = keys[a] == keys[b]
-    first = keys[a, common.argmax(axis=1)] == block[a, 0]
-    once = first & ((block[a, 1] == block[a, 2]) | (part[a] != part[b]))
-    near = [(x, y) for x, y in zip(a[once].tolist(), b[once].tolist()) if is_one_edit(words[x], words[y])]
-    a, b = np.array(near, dtype=np.int64).reshape(-1, 2).T
+    near = []
+    for a, b in close_pairs(letter_counts(words), ends):
+        first = keys[a, (keys[a] == keys[b]).argmax(axis=1)] == block[a, 0]
+        once = first & ((block[a, 1] == block[a, 2]) | (part[a] != part[b]))
+        a, b = a[once], b[once]
+        used, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+        apart = one_edit_apart([words[i] for i in used], *place.reshape(2, -1))
+        near.append((a[apart], b[apart]))
+    a, b = np.concatenate(near, axis=1)
     word, n = rows["word"].to_numpy(), rows["n"].to_numpy()
     return pd.DataFrame({"word": word[a], "n": n[a], "near": word[b], "near_n": n[b]})
 
