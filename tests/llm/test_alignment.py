@@ -42,7 +42,7 @@ def expected(texts):
 @pytest.fixture(scope="module")
 def texts():
     draw = random.Random(7)
-    words = ["the", "museum", "Ausstellung", "éléphant", " ", "\n", "  ", "=====", "漢字", "🎉", "12345", "don't", "x"]
+    words = ["the", "museum", "a\n", "\t", "\u00a0", "\u0301", "x\n  y", "\x85", "\x1c", "Ausstellung", "éléphant", " ", "\n", "  ", "=====", "漢字", "🎉", "12345", "don't", "x"]
     made = {i: " ".join(draw.choices(words, k=draw.randrange(40))) for i in range(150)}
     return made | {900: None, 901: "", 902: " ", 903: "a ▁ b", 904: "<s> <|endoftext|> </s>", 905: "\x00", 906: made[5]}
 

@@ -49,9 +49,11 @@ class TokenPair:
             self.a_bytes[rank] = token
         self.b_bytes = [self._piece(i) for i in range(self.b.get_piece_size())]
         self.a_length, self.b_length = (np.array([len(t) for t in s]) for s in (self.a_bytes, self.b_bytes))
-        # An id's decimal form with what follows it: inside a group, or at its end.
-        self.written = [f"{i}{after}" for size, ends in ((len(self.a_bytes), ",|"), (len(self.b_bytes), ",;"))
-                        for after in ends for i in range(size)]
+        # An id's decimal form with what follows it, inside a group or at its end; 0 fills the rows.
+        forms = [f"{i}{after}" for size, ends in ((len(self.a_bytes), ",|"), (len(self.b_bytes), ",;"))
+                 for after in ends for i in range(size)]
+        width = max(map(len, forms))
+        self.written = np.frombuffer(b"".join(f.encode().ljust(width, b"\0") for f in forms), np.uint8).reshape(-1, width)
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
@@ -59,34 +61,35 @@ class TokenPair:
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
         """Both tokenizers' ids of a text after one space; None if it has none, or if the
-        tokens of either do not spell it exactly."""
+        tokens of B do not spell it exactly. Those of A always do: its ranks hold every byte."""
         if not text:
             return None
-        spaced = f" {text}"
-        a, b, data = self.a.encode_ordinary(spaced), self.b.encode(text), spaced.encode()
-        if b"".join(map(self.b_bytes.__getitem__, b)) != data or b"".join(map(self.a_bytes.__getitem__, a)) != data:
+        b = self.b.encode(text)
+        if b"".join(map(self.b_bytes.__getitem__, b)) != f" {text}".encode():
             return None
-        return np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
+        return np.array(self.a.encode_ordinary(f" {text}"), dtype=np.int64), np.array(b, dtype=np.int64)
 
-    def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[int, str]:
-        """The number of groups between common token ends, and all groups as text."""
+    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[int, bytes, np.ndarray]:
+        """The number of groups between common token ends, all groups as text, and the links:
+        one number, ``a * size of B + b``, for every two occurrences that share a byte."""
         a_end, b_end = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
-        ends = np.intersect1d(a_end, b_end, assume_unique=True)
-        a_group, b_group = np.searchsorted(ends, a_end), np.searchsorted(ends, b_end)
-        written = np.empty(len(a) + len(b), dtype=np.int64)
-        written[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = \
-            a + len(self.a_bytes) * (ends[a_group] == a_end)
-        written[np.arange(len(b)) + np.searchsorted(a_group, b_group, side="right")] = \
-            b + 2 * len(self.a_bytes) + len(self.b_bytes) * (ends[b_group] == b_end)
-        return len(ends), "".join(map(self.written.__getitem__, written.tolist()))[:-1]
-
-    def links(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """One number, ``a * size of B + b``, for every two occurrences that share a byte."""
-        a_end, b_end = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
-        first = np.searchsorted(b_end, a_end - self.a_length[a], side="right")
-        count = np.searchsorted(b_end, a_end) - first + 1
+        is_end = np.zeros((2, a_end[-1] + 1), dtype=bool)
+        is_end[0, a_end], is_end[1, b_end] = True, True
+        a_closes, b_closes = is_end[1, a_end], is_end[0, b_end]
+
+        # In the text, a group's A tokens come after all tokens of the groups before.
+        a_group, b_group = np.cumsum(a_closes) - a_closes, np.cumsum(b_closes) - b_closes
+        a_before, b_before = (np.append(0, np.flatnonzero(closes) + 1) for closes in (a_closes, b_closes))
+        order = np.empty(len(a) + len(b), dtype=np.int64)
+        order[np.arange(len(a)) + b_before[a_group]] = a + len(self.a_bytes) * a_closes
+        order[np.arange(len(b)) + a_before[b_group + 1]] = b + 2 * len(self.a_bytes) + len(self.b_bytes) * b_closes
+        written = self.written[order].ravel()
+
+        b_ends = np.cumsum(is_end[1])
+        first = b_ends[a_end - self.a_length[a]]
+        count = b_ends[a_end - 1] - first + 1
         partner = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
-        return np.repeat(a, count) * len(self.b_bytes) + b[partner]
+        return len(a_before) - 1, written[written > 0][:-1].tobytes(), np.repeat(a, count) * len(self.b_bytes) + b[partner]
 
 
 @lru_cache(maxsize=1)
@@ -170,11 +173,10 @@ def segments(docs: DataFrame, rank_path: str, piece_path: str) -> DataFrame:
                     rows.append((len(rows), doc_id, 0, 0, 0, ""))
                     links.append(np.empty(0, np.int64))
                 else:
-                    n_groups, written = tokens.groups(*ids)
-                    rows.append((len(rows), doc_id, len(ids[0]), len(ids[1]), n_groups,
-                                 sha256(written.encode()).hexdigest()))
-                    links.append(tokens.links(*ids))
-                    open_links += len(links[-1])
+                    n_groups, groups, found = tokens.align(*ids)
+                    rows.append((len(rows), doc_id, len(ids[0]), len(ids[1]), n_groups, sha256(groups).hexdigest()))
+                    links.append(found)
+                    open_links += len(found)
                 if open_links >= SEGMENT_LINKS or len(rows) == SEGMENT_DOCS:
                     yield from close(rows, links, len(tokens.b_bytes))
                     rows, links, open_links = [], [], 0
