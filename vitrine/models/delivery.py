@@ -2,8 +2,9 @@
 
 Per id the *version* of a side is its row with the greatest ``lastTimeUpdated`` (a
 null is older than any value); ties go to the later storage position. Versions are
-found with a map-side-combined ``max`` over a struct, so an id repeated in a third of
-all rows costs one partial row per task.
+found from narrow columns with a map-side-combined ``max`` over a struct, so an id
+repeated in a third of all rows costs one partial row per task, and whole records move
+only once their places are known.
 """
 
 from __future__ import annotations
@@ -14,44 +15,49 @@ from pyspark.sql import functions as F
 from vitrine.models.indexed import FILE_COL, ROW_COL
 from vitrine.schemas import RECORD_COLUMNS
 
+TAKEN = ("new", "newer")  # changes for which the delivered version is taken
 
-def latest_versions(records: DataFrame, order: tuple[str, ...] = (FILE_COL, ROW_COL),
-                    carry: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
-    """Per non-null id, its latest row: ``id``, ``updated``, ``hash`` and ``_rec`` (the
-    ``carry`` columns of that row)."""
-    rank = F.struct(F.col("lastTimeUpdated").isNotNull().alias("_has"),
-                    F.col("lastTimeUpdated").alias("_ltu"),
-                    *[F.col(c) for c in order],
-                    F.struct(*carry).alias("_rec"))
-    best = records.filter(F.col("id").isNotNull()).groupBy("id").agg(F.max(rank).alias("_v"))
-    return best.select("id", F.col("_v._ltu").alias("updated"),
-                       F.col("_v._rec.hash").alias("hash"), F.col("_v._has").alias("_has"),
-                       F.col("_v._rec").alias("_rec"))
+
+def latest_versions(records: DataFrame, side: str) -> DataFrame:
+    """Per non-null id, its version: ``id`` and a struct named ``side`` of its ``updated``
+    time, storage position (``_file``, ``_row``) and ``hash``."""
+    rank = F.struct(F.col("lastTimeUpdated").alias("updated"), FILE_COL, ROW_COL, "hash")
+    return records.filter(F.col("id").isNotNull()).groupBy("id").agg(F.max(rank).alias(side))
+
+
+def compare_versions(snapshot: DataFrame, delivery: DataFrame, how: str = "full") -> DataFrame:
+    """The versions of every id in ``old`` and ``sent``, and their ``change``: ``new`` (unknown
+    id), ``unchanged`` (same hash), ``newer`` (delivery not older), ``late``, or null for ids
+    that were not delivered."""
+    both = latest_versions(delivery, "sent").join(latest_versions(snapshot, "old"), "id", how)
+    not_older = F.col("old.updated").isNull() | (F.col("sent.updated") >= F.col("old.updated"))
+    return both.withColumn("change", F.when(F.col("sent").isNull(), F.lit(None))
+                           .when(F.col("old").isNull(), "new")
+                           .when(F.col("sent.hash").eqNullSafe(F.col("old.hash")), "unchanged")
+                           .when(not_older, "newer").otherwise("late"))
 
 
 def record_changes(snapshot: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Classify each delivered id against the snapshot: ``new`` (unknown id),
-    ``unchanged`` (same hash), ``newer`` (delivery not older) or ``late``."""
-    snap = latest_versions(snapshot, carry=("hash",)).select(
-        "id", F.col("updated").alias("snapshot_updated"), F.col("hash").alias("_shash"),
-        F.col("_has").alias("_shas"))
-    dlv = latest_versions(delivery, carry=("hash",)).select(
-        "id", F.col("updated").alias("delivery_updated"), F.col("hash").alias("_dhash"),
-        F.col("_has").alias("_dhas"))
-    j = dlv.join(snap, "id", "left")
-    not_older = (~F.col("_shas")) | (F.col("_dhas")
-                                     & (F.col("delivery_updated") >= F.col("snapshot_updated")))
-    change = (F.when(F.col("_shas").isNull(), F.lit("new"))
-              .when(F.col("_dhash").eqNullSafe(F.col("_shash")), F.lit("unchanged"))
-              .when(not_older, F.lit("newer"))
-              .otherwise(F.lit("late")))
-    return j.select("id", change.alias("change"), "snapshot_updated", "delivery_updated")
+    """Classify each delivered id against the snapshot."""
+    return compare_versions(snapshot, delivery, "left").select(
+        "id", "change", F.col("old.updated").alias("snapshot_updated"),
+        F.col("sent.updated").alias("delivery_updated"))
 
 
 def upsert_delivery_records(snapshot: DataFrame, delivery: DataFrame) -> DataFrame:
     """The snapshot with delivered versions merged in, one latest row per id: an id's
-    delivered version replaces the snapshot's when it is ``new`` or ``newer``."""
-    changes = record_changes(snapshot, delivery).filter(F.col("change").isin("new", "newer"))
-    taken = latest_versions(delivery).join(changes.select("id"), "id", "left_semi")
-    kept = latest_versions(snapshot).join(changes.select("id"), "id", "left_anti")
-    return taken.select("_rec.*").unionByName(kept.select("_rec.*"))
+    delivered version replaces the snapshot's when it is ``new`` or ``newer``.
+
+    The rows' order is that of the snapshot's remaining rows, then of the delivery's; it
+    stands in ``_file`` and ``_row``.
+    """
+    versions = compare_versions(snapshot, delivery)
+    is_taken = F.coalesce(F.col("change").isin(*TAKEN), F.lit(False))
+
+    def chosen(records: DataFrame, side: str, rows: DataFrame, first: str) -> DataFrame:
+        places = rows.select(f"{side}.{FILE_COL}", f"{side}.{ROW_COL}")
+        return records.join(places, [FILE_COL, ROW_COL], "left_semi").select(
+            *RECORD_COLUMNS, F.concat(F.lit(first), FILE_COL).alias(FILE_COL), ROW_COL)
+
+    return (chosen(snapshot, "old", versions.filter(~is_taken), "1 ")
+            .unionByName(chosen(delivery, "sent", versions.filter(is_taken), "2 ")))

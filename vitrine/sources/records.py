@@ -70,40 +70,51 @@ def whole_number(text: Column) -> Column:
     return F.coalesce(text.try_cast("bigint"), text.try_cast("decimal(38,6)").try_cast("bigint"))
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """Parse stripped text as exactly one strict JSON object; null when it is not one.
+def _end_mark(text: Column) -> Column:
+    """The text's own hash, so no text can hold it."""
+    return F.xxhash64(text).cast("string")
 
-    The text becomes the first element of an array whose second is an end mark, and the
-    array is parsed in one pass. Only one whole object leaves exactly these two elements:
-    a stray bracket or brace ends the array early or breaks it, and a second object moves
-    the mark. The mark is the text's own hash, so no text can hold it.
-    """
-    mark = F.xxhash64(text).cast("string")
+
+def marked_array(text: Column, schema: StructType) -> Column:
+    """Stripped text parsed as the first element of an array whose second is an end mark."""
     marked = StructType([*schema.fields, StructField(_END, StringType())])
-    array = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]')),
-                        ArrayType(marked), _STRICT)
-    whole = (F.size(array) == 2) & (F.get(array, 1)[_END] == mark)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), _end_mark(text), F.lit('"}]')),
+                       ArrayType(marked), _STRICT)
+
+
+def whole_object(array: Column, text: Column, schema: StructType) -> Column:
+    """The object in a ``marked_array``, null when the text is not exactly one JSON object.
+
+    Only one whole object leaves exactly two elements: a stray bracket or brace ends the
+    array early or breaks it, and a second object moves the mark.
+    """
+    whole = (F.size(array) == 2) & (F.get(array, 1)[_END] == _end_mark(text))
     first = F.get(array, 0)
-    found = first.dropFields(_END) if schema.fields else first
-    return F.when(whole & first.isNotNull(), found)
+    return F.when(whole & first.isNotNull(), first.dropFields(_END) if schema.fields else first)
 
 
 def is_json_object(line: Column) -> Column:
     """True when the trimmed line is, as a whole, exactly one strict JSON object."""
-    return parse_object(stripped(line), StructType([])).isNotNull()
+    text, nothing = stripped(line), StructType([])
+    return whole_object(marked_array(text, nothing), text, nothing).isNotNull()
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line",
                    schema: StructType | None = None) -> DataFrame:
     """Add ``kind`` (``blank``, ``record`` or ``malformed``); with ``schema`` also
-    ``_parsed``, the record parsed with it, in the same single parse."""
+    ``_parsed``, the record parsed with it.
+
+    Every line is parsed once: Spark does not copy an expression out of a generator, as it
+    would into each later use of a projected column.
+    """
+    wanted = schema if schema is not None else StructType([])
     text = lines.withColumn("_text", stripped(F.col(line_col)))
-    parsed = parse_object(F.col("_text"), schema if schema is not None else StructType([]))
-    text = text.withColumn("_parsed", parsed)
+    text = text.select("*", F.explode(F.array(marked_array(F.col("_text"), wanted))).alias("_array"))
+    text = text.withColumn("_parsed", whole_object(F.col("_array"), F.col("_text"), wanted))
     kind = (F.when(F.col("_text").isNull() | (F.col("_text") == ""), F.lit("blank"))
             .when(F.col("_parsed").isNotNull(), F.lit("record"))
             .otherwise(F.lit("malformed")))
-    out = text.withColumn("kind", kind).drop("_text")
+    out = text.withColumn("kind", kind).drop("_text", "_array")
     return out if schema is not None else out.drop("_parsed")
 
 
