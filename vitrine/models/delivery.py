@@ -9,7 +9,7 @@ only once their places are known.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.models.indexed import FILE_COL, ROW_COL
@@ -61,3 +61,24 @@ def upsert_delivery_records(snapshot: DataFrame, delivery: DataFrame) -> DataFra
 
     return (chosen(snapshot, "old", versions.filter(~is_taken), "1 ")
             .unionByName(chosen(delivery, "sent", versions.filter(is_taken), "2 ")))
+
+
+def record_versions(snapshot: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Every version of every record, found in either table, and when it was current.
+
+    A version is an (id, hash) with its lowest update time ``valid_from``; it ends
+    (``valid_to``) where the next one begins, so periods have neither gaps nor overlaps and
+    late versions take their place. Rows without id, hash or update time are left out.
+    """
+    def found(records: DataFrame, in_snapshot: bool) -> DataFrame:
+        return records.select("id", "hash", F.col("lastTimeUpdated").alias("updated"),
+                              F.lit(in_snapshot).alias("in_snapshot")).dropna()
+
+    versions = found(snapshot, True).unionByName(found(delivery, False)).groupBy("id", "hash").agg(
+        F.min("updated").alias("valid_from"), F.max("in_snapshot").alias("in_snapshot"),
+        F.max(~F.col("in_snapshot")).alias("in_delivery"))
+    order = Window.partitionBy("id").orderBy("valid_from", "hash")
+    return (versions.withColumn("version", F.row_number().over(order).cast("bigint"))
+            .withColumn("valid_to", F.lead("valid_from").over(order))
+            .withColumn("current", F.col("valid_to").isNull())
+            .select("id", "hash", "version", "valid_from", "valid_to", "current", "in_snapshot", "in_delivery"))

@@ -230,6 +230,77 @@ def fact_artifact(records: DataFrame, indexed: DataFrame | None = None) -> DataF
                       "invty_desc_id")
 
 
+# ---------------------------------------------------------------- reports on the fact
+
+def kept_rows() -> dict[str, Column]:
+    """Per record, the list elements it keeps in each dimension; they need no numbering.
+    The inventory dimension keeps its (object_type, place)."""
+    inventory = _inventory_columns()
+    complete = F.lit(True)
+    for c in inventory:
+        complete = complete & c.isNotNull()
+    media = F.filter(MEDIA, _complete_medium)
+    kept = {"dim_media": media,
+            "dim_media_resources": F.flatten(F.transform(media, lambda m: F.coalesce(
+                F.filter(m.getField("resources"), _complete_resource), F.array()))),
+            **{name: F.filter(spec[0], _complete_entry) for name, spec in LABELLED_DIMS.items()},
+            "dim_invty_desc": F.filter(F.array(F.struct(inventory[1].alias("object_type"),
+                                                        inventory[2].alias("place"))), lambda _: complete)}
+    return {name: kept[name] for name in STAR_DIMENSIONS}
+
+
+def _sizes(kept: dict[str, Column]) -> dict[str, Column]:
+    return {name: F.coalesce(F.when(rows.isNotNull(), F.size(rows)), F.lit(0)).cast("bigint")
+            for name, rows in kept.items()}
+
+
+def holdings_summary(records: DataFrame) -> DataFrame:
+    """Distinct objects, makers and images of the fact per object type and place, with
+    subtotals (null: all) and a grand total, each counted anew.
+
+    A fact row repeats what its record holds, so the records that reach the fact are counted
+    instead of the exploded fact. What is counted becomes one row a value and is made distinct
+    before every count, so no group's values meet in one task.
+    """
+    kept = kept_rows()
+    is_in_fact = F.lit(True)
+    for size in _sizes(kept).values():
+        is_in_fact = is_in_fact & (size > 0)
+
+    def counted(kind: str, values: Column) -> Column:
+        return F.transform(values, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
+
+    makers = F.filter(kept["dim_manufacturer"], lambda e: e["label"] == "Manufacturer")
+    held = F.concat(counted("objects", F.array("id")), counted("makers", makers["content"]),
+                    counted("images", kept["dim_media_resources"]["url"]))
+    values = (records.filter(is_in_fact)
+              .select(kept["dim_invty_desc"][0].alias("at"), F.explode(held).alias("held"))
+              .select("at.object_type", "at.place", "held.kind", "held.value").distinct())
+    levels = F.array(*[F.struct((F.col("object_type") if by_type else F.lit(None)).alias("object_type"),
+                                (F.col("place") if by_place else F.lit(None)).alias("place"))
+                       for by_type in (True, False) for by_place in (True, False)])
+    return (values.select(F.explode(levels).alias("at"), "kind", "value").distinct()
+            .groupBy("at.object_type", "at.place")
+            .agg(*[F.count(F.when((F.col("kind") == kind) & F.col("value").isNotNull(), 1)).alias(kind)
+                   for kind in ("objects", "makers", "images")]))
+
+
+def model_coverage(indexed: DataFrame, items: DataFrame) -> DataFrame:
+    """Per record, how many rows it has in the fact and which dimensions without a row of it
+    keep it out, and how many ``items`` carry its id. The fact is not built."""
+    sizes = _sizes(kept_rows())
+    fact_rows = F.lit(1).cast("bigint")
+    for size in sizes.values():
+        fact_rows = fact_rows * size
+    missing = F.filter(F.array(*[F.when(size == 0, name) for name, size in sizes.items()]),
+                       lambda name: name.isNotNull())
+    per_id = items.groupBy("id").agg(F.count(F.lit(1)).alias("items"))
+    return (indexed.select("main_id", "id", fact_rows.alias("fact_rows"), missing.alias("missing_dimensions"))
+            .join(per_id, "id", "left")
+            .select("main_id", "id", "fact_rows", "missing_dimensions",
+                    F.coalesce("items", F.lit(0).cast("bigint")).alias("items")))
+
+
 # ---------------------------------------------------------------- checks over the star
 
 # Steps of the fact's join chain, as (name, inputs); inputs are dimensions or steps.

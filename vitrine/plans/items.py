@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.models import items as im
+from vitrine.operators.changes import table_changes
 from vitrine.operators.constraints import check_primary_key
 from vitrine.plans.staging import stage_indexed
 from vitrine.schemas import ITEM_KEY, ITEM_SCHEMA
@@ -70,3 +71,24 @@ def apply_item_deletes(spark: SparkSession, target: str, deletes: DataFrame,
     export_documents(remaining, documents, [f.name for f in ITEM_SCHEMA.fields])
     publish(spark, target, run_id, {**current, "items": path, "items_documents": documents})
     return remaining
+
+
+RENUMBERED = ("obj_id", "pd_id", "history_id")  # ids that every run gives out anew
+
+
+def write_item_changes(spark: SparkSession, old: DataFrame, new: DataFrame, target: str,
+                       run_id: str | None = None) -> DataFrame:
+    """Write what brings a key-value store from the ``old`` items to the ``new`` ones: the
+    documents to put (``<target>/put``, added and changed items, JSON Lines) and the keys to
+    remove (``<target>/remove``, JSON Lines).
+
+    Returns one row per key that needs a write: the key, ``change`` and ``changed_columns``.
+    An item whose only difference is a renumbered id needs none.
+    """
+    run_id, root = run_id or new_run_id(), target.rstrip("/")
+    path = write_version(table_changes(old, new, ITEM_KEY, RENUMBERED), f"{root}/_staging/run={run_id}/changes")
+    changes = spark.read.parquet(path)
+    export_documents(changes.filter(F.col("change") != "removed").select("new.*"), f"{root}/put/run={run_id}",
+                     ITEM_SCHEMA.names)
+    export_documents(changes.filter(F.col("change") == "removed"), f"{root}/remove/run={run_id}", ITEM_KEY)
+    return changes.drop("new")

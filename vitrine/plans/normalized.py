@@ -28,10 +28,9 @@ SETTLE_LEVELS = (("main_table",), ("item_description", "media", "origin"),
 def refresh_normalized(spark: SparkSession, records: DataFrame, target: str,
                        on_violation: str = "quarantine", run_id: str | None = None,
                        staged: DataFrame | None = None) -> DataFrame:
-    """Build the eight tables, settle their constraints parents first, write loaded
-    rows and set-aside rows (``<target>/_quarantine/<table>``), and publish the eight
-    tables together once all are written. With ``on_violation='fail'`` any violation
-    stops the run before anything is published.
+    """Write the eight tables (``write_normalized``) and publish them together once all are
+    written. With ``on_violation='fail'`` any violation stops the run before anything is
+    published.
 
     Returns one row per table: ``rows_built``, ``rows_loaded``, ``rows_quarantined``,
     counted from the written files.
@@ -42,6 +41,16 @@ def refresh_normalized(spark: SparkSession, records: DataFrame, target: str,
                                                 NORMALIZED_SPECS[n], reset=True))
              for name in NORMALIZED_ORDER})
     staged = stage_indexed(spark, records, f"{root}/_staging/run={run_id}/indexed", staged)
+    loaded, quarantined = write_normalized(spark, staged, root, run_id, on_violation)
+    publish(spark, root, run_id, loaded)
+    return load_report(spark, loaded, quarantined)
+
+
+def write_normalized(spark: SparkSession, staged: DataFrame, root: str, run_id: str,
+                     on_violation: str = "quarantine") -> tuple[dict[str, str], dict[str, str]]:
+    """Build the eight tables from indexed records, settle their constraints parents first,
+    and write loaded rows and set-aside rows (``<root>/_quarantine/<table>``). Returns the
+    folders of both by table; nothing is published."""
     built = nm.build_all(staged, staged)
     loaded_paths: dict[str, str] = {}
     quarantine_paths: dict[str, str] = {}
@@ -70,8 +79,7 @@ def refresh_normalized(spark: SparkSession, records: DataFrame, target: str,
         run_all({name: (lambda n=name: settle_and_write(n)) for name in level})
         for name in level:
             loaded[name] = spark.read.parquet(loaded_paths[name])
-    publish(spark, root, run_id, {n: loaded_paths[n] for n in NORMALIZED_ORDER})
-    return load_report(spark, {n: loaded_paths[n] for n in NORMALIZED_ORDER}, quarantine_paths)
+    return {n: loaded_paths[n] for n in NORMALIZED_ORDER}, quarantine_paths
 
 
 def load_report(spark: SparkSession, loaded: dict[str, str],

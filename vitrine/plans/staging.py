@@ -1,8 +1,11 @@
-"""Staging shared by the refresh jobs: the indexed records, written once per run."""
+"""Staging and reporting shared by the refresh jobs."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.models.indexed import START_COLUMNS, index_records
 from vitrine.schemas import RECORD_COLUMNS
@@ -20,3 +23,13 @@ def stage_indexed(spark: SparkSession, records: DataFrame, path: str,
     indexed = index_records(records).select(*RECORD_COLUMNS, *START_COLUMNS)
     indexed.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def count_tables(spark: SparkSession, tables: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    """Rows per written table, in one job: ``model``, ``table_name`` and ``rows``, 0 for a
+    table without rows."""
+    names = spark.createDataFrame([(*name, 0) for name in tables], "model string, table_name string, n int")
+    for (model, table), rows in tables.items():
+        names = names.unionByName(rows.select(F.lit(model).alias("model"), F.lit(table).alias("table_name"),
+                                              F.lit(1).alias("n")))
+    return names.groupBy("model", "table_name").agg(F.sum("n").alias("rows"))

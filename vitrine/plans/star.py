@@ -31,20 +31,30 @@ STAR_TABLES = (*STAR_DIMENSIONS, "fact_artifact")
 def refresh_star(spark: SparkSession, records: DataFrame, target: str, keep_main_id: bool = False,
                  max_chars: int | None = star.TEXT_CHARS, width: int | None = None,
                  run_id: str | None = None, staged: DataFrame | None = None) -> DataFrame:
-    """Build the dimensions and the fact, write each with its declared types (the fact
-    clustered by id and sorted by main_id, invty_desc_id, notes_id) and publish the
-    nine together once all are written.
-
-    The weekly form drops ``main_id`` from the dimensions and cuts note and
-    physical-description texts to ``max_chars``. The wide form (``keep_main_id=True``,
-    ``max_chars=None``, ``width=10_000``) keeps both and sets aside texts longer than
-    ``width`` characters, counting them as ``overlong``; the fact is loaded whole.
+    """Write the nine tables (``write_star``) and publish them together once all are written.
 
     Returns one row per table: ``rows`` loaded and ``overlong`` rejected.
     """
     run_id = run_id or new_run_id()
     root = target.rstrip("/")
     staged = stage_indexed(spark, records, f"{root}/_staging/run={run_id}/indexed", staged)
+    paths, rejected = write_star(staged, root, run_id, keep_main_id, max_chars, width)
+    publish(spark, root, run_id, paths)
+    return star_report(spark, paths, rejected)
+
+
+def write_star(staged: DataFrame, root: str, run_id: str, keep_main_id: bool = False,
+               max_chars: int | None = star.TEXT_CHARS,
+               width: int | None = None) -> tuple[dict[str, str], dict[str, str]]:
+    """Build the dimensions and the fact from indexed records and write each with its
+    declared types (the fact clustered by id and sorted by main_id, invty_desc_id, notes_id).
+
+    The weekly form drops ``main_id`` from the dimensions and cuts note and
+    physical-description texts to ``max_chars``. The wide form (``keep_main_id=True``,
+    ``max_chars=None``, ``width=10_000``) keeps both and sets aside texts longer than
+    ``width`` characters; the fact is loaded whole. Returns the folders of loaded and of
+    rejected rows by table; nothing is published.
+    """
     tables = star.dimensions(staged, staged, max_chars=max_chars)
     tables["fact_artifact"] = star.fact_artifact(staged, staged)
     paths: dict[str, str] = {}
@@ -71,9 +81,7 @@ def refresh_star(spark: SparkSession, records: DataFrame, target: str, keep_main
 
     # The nine tables are independent: their writes run side by side.
     run_all({name: (lambda n=name: write_table(n)) for name in STAR_TABLES})
-    paths = {name: paths[name] for name in STAR_TABLES}
-    publish(spark, root, run_id, paths)
-    return star_report(spark, paths, rejected)
+    return {name: paths[name] for name in STAR_TABLES}, rejected
 
 
 def star_report(spark: SparkSession, paths: dict[str, str], rejected: dict[str, str]) -> DataFrame:

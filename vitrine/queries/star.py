@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.models import star
+from vitrine.models.indexed import index_records, materialize
+from vitrine.models.items import media_items
 from vitrine.queries import snapshot
 
 
@@ -61,3 +63,14 @@ def fact_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overlong_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Note and physical-description texts wider than the 10,000-character column."""
     return star.overlong_texts(snapshot(spark, tables_dir))
+
+
+def holdings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects, makers and images per object type and place, with subtotals and a total."""
+    return star.holdings_summary(snapshot(spark, tables_dir))
+
+
+def record_model_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per record, its rows in the fact, the dimensions that keep it out, and its items."""
+    indexed = materialize(index_records(snapshot(spark, tables_dir)))
+    return star.model_coverage(indexed, media_items(indexed, indexed))
