@@ -71,13 +71,15 @@ def check_length(df: DataFrame, limits: Mapping[str, int], unit: str = "chars")
     return df.filter(cond)
 
 
-def settle_table(df: DataFrame, spec, loaded_parents: Mapping[str, DataFrame]) -> DataFrame:
+def settle_table(df: DataFrame, spec, loaded_parents: Mapping[str, DataFrame],
+                 loaded: DataFrame | None = None) -> DataFrame:
     """Tag each row of one table with the first declared constraint it breaks.
 
     Adds ``_reason``: ``primary_key`` (a null key part, or a key held by several rows,
     all of them), ``not_null`` (a required column is null) or ``foreign_key`` (a
     non-null reference with no row in the *loaded* parent); null when the row can be
-    loaded. Repeated keys are found with a grouped count joined back, not a window,
+    loaded. Keys of the rows that the table has already (``loaded``, when appending) count
+    as held too. Repeated keys are found with a grouped count joined back, not a window,
     so a key held by a third of all rows is counted map-side.
     """
     checks: list[tuple[str, Column]] = []
@@ -85,7 +87,10 @@ def settle_table(df: DataFrame, spec, loaded_parents: Mapping[str, DataFrame]) -
     if spec.primary_key:
         pk = list(spec.primary_key)
         repeated = (df.groupBy(*pk).agg(F.count(F.lit(1)).alias("_n"))
-                    .filter(F.col("_n") > 1).select(*pk, F.lit(True).alias("_dup")))
+                    .filter(F.col("_n") > 1).select(*pk))
+        if loaded is not None:
+            repeated = repeated.union(df.select(*pk).join(loaded, pk, "left_semi")).distinct()
+        repeated = repeated.withColumn("_dup", F.lit(True))
         tagged = tagged.join(repeated, pk, "left")
         nullkey = F.lit(False)
         for c in pk:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +49,12 @@ def refresh_normalized(spark: SparkSession, records: DataFrame, target: str,
 
 
 def write_normalized(spark: SparkSession, staged: DataFrame, root: str, run_id: str,
-                     on_violation: str = "quarantine") -> tuple[dict[str, str], dict[str, str]]:
+                     on_violation: str = "quarantine",
+                     before: Mapping[str, DataFrame] | None = None) -> tuple[dict[str, str], dict[str, str]]:
     """Build the eight tables from indexed records, settle their constraints parents first,
     and write loaded rows and set-aside rows (``<root>/_quarantine/<table>``). Returns the
-    folders of both by table; nothing is published."""
+    folders of both by table; nothing is published. The rows that the tables have ``before``
+    an append count as parents, and their keys as taken."""
     built = nm.build_all(staged, staged)
     loaded_paths: dict[str, str] = {}
     quarantine_paths: dict[str, str] = {}
@@ -59,7 +63,7 @@ def write_normalized(spark: SparkSession, staged: DataFrame, root: str, run_id:
     def settle_and_write(name: str) -> None:
         spec = NORMALIZED_SPECS[name]
         # Both writes read the settled rows; keep them rather than settle twice.
-        tagged = settle_table(built[name], spec, loaded).persist(StorageLevel.MEMORY_AND_DISK)
+        tagged = settle_table(built[name], spec, loaded, (before or {}).get(name)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             qpath = f"{root}/_quarantine/{name}/run={run_id}"
             write_version(tagged.filter(F.col("_reason").isNotNull())
@@ -78,7 +82,8 @@ def write_normalized(spark: SparkSession, staged: DataFrame, root: str, run_id:
     for level in SETTLE_LEVELS:
         run_all({name: (lambda n=name: settle_and_write(n)) for name in level})
         for name in level:
-            loaded[name] = spark.read.parquet(loaded_paths[name])
+            rows = spark.read.parquet(loaded_paths[name])
+            loaded[name] = before[name].unionByName(rows) if before else rows
     return {n: loaded_paths[n] for n in NORMALIZED_ORDER}, quarantine_paths
 
 
