@@ -12,8 +12,8 @@ from vitrine.models import normalized as nm
 from vitrine.plans.items import refresh_items
 from vitrine.plans.normalized import refresh_normalized
 from vitrine.plans.star import refresh_star, refresh_star_wide
-from vitrine.schemas import ITEM_SCHEMA, STAR_SPECS
-from vitrine.sources.tables import published_paths, read_table, scan_items
+from vitrine.schemas import FACT_BUCKETS, FACT_DIST_KEY, FACT_SORT_KEYS, ITEM_SCHEMA, STAR_SPECS
+from vitrine.sources.tables import open_bucketed, published_paths, read_table, scan_items
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +107,23 @@ def test_item_deletes_publish_a_new_version(spark, recs, scratch):
     after = published_paths(spark, scratch)
     assert after["items"] != before and "items_documents" in after
     assert spark.read.parquet(before).count() == 3
+
+
+def test_joins_and_filters_use_the_buckets_of_the_fact(spark, recs, scratch):
+    refresh_star(spark, recs, scratch)
+    fact = open_bucketed(spark, published_paths(spark, scratch)["fact_artifact"], "fact_by_id", FACT_DIST_KEY,
+                         FACT_SORT_KEYS, FACT_BUCKETS)
+    assert fact.count() == 16
+
+    def plan(df):
+        df.collect()
+        return spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = plan(fact.join(fact.groupBy("id").count(), "id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in joined and "Exchange" not in joined
+    one_id = plan(fact.filter("id = 'rec-0'").groupBy("id").count())
+    assert f"SelectedBucketsCount: 1 out of {FACT_BUCKETS}" in one_id and "Exchange" not in one_id

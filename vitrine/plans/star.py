@@ -10,6 +10,7 @@ from vitrine.models import star
 from vitrine.plans.concurrent import run_all
 from vitrine.plans.staging import stage_indexed
 from vitrine.schemas import (
+    FACT_BUCKETS,
     FACT_DIST_KEY,
     FACT_SORT_KEYS,
     STAR_DIMENSIONS,
@@ -21,7 +22,7 @@ from vitrine.sources.tables import (
     new_run_id,
     publish,
     version_path,
-    write_clustered,
+    write_bucketed,
     write_version,
 )
 
@@ -44,10 +45,10 @@ def refresh_star(spark: SparkSession, records: DataFrame, target: str, keep_main
 
 
 def write_star(staged: DataFrame, root: str, run_id: str, keep_main_id: bool = False,
-               max_chars: int | None = star.TEXT_CHARS,
-               width: int | None = None) -> tuple[dict[str, str], dict[str, str]]:
+               max_chars: int | None = star.TEXT_CHARS, width: int | None = None,
+               buckets: int = FACT_BUCKETS) -> tuple[dict[str, str], dict[str, str]]:
     """Build the dimensions and the fact from indexed records and write each with its
-    declared types (the fact clustered by id and sorted by main_id, invty_desc_id, notes_id).
+    declared types (the fact in ``buckets`` by id, sorted by main_id, invty_desc_id, notes_id).
 
     The weekly form drops ``main_id`` from the dimensions and cuts note and
     physical-description texts to ``max_chars``. The wide form (``keep_main_id=True``,
@@ -74,7 +75,7 @@ def write_star(staged: DataFrame, root: str, run_id: str, keep_main_id: bool = F
             df = df.drop("main_id")
         path = version_path(root, name, run_id)
         if name == "fact_artifact":
-            write_clustered(df, path, FACT_DIST_KEY, FACT_SORT_KEYS)
+            write_bucketed(df, path, FACT_DIST_KEY, FACT_SORT_KEYS, buckets)
         else:
             write_version(df, path)
         paths[name] = path

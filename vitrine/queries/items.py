@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.models import items as im
 from vitrine.operators.constraints import check_primary_key
 from vitrine.operators.profiling import distinct_counts, null_counts
 from vitrine.models.indexed import index_records, materialize
+from vitrine.plans.items import apply_item_deletes, refresh_items
 from vitrine.queries import read, snapshot
-from vitrine.schemas import ITEM_KEY
+from vitrine.schemas import ITEM_KEY, ITEM_SCHEMA
+from vitrine.session import scratch_path
+from vitrine.sources.tables import export_documents, read_table
 
 
 def indexed_snapshot(spark: SparkSession, tables_dir: str):
@@ -51,15 +55,19 @@ def shared_media_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_item_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each item as one JSON document of its non-null attributes."""
-    return im.item_documents(_items(spark, tables_dir))
+    """Each item as one JSON document of its non-null attributes, as read back from the export."""
+    path = export_documents(_items(spark, tables_dir), scratch_path(spark, "documents"), ITEM_SCHEMA.names)
+    key = F.from_json("value", "identifier string, media_url string")
+    return spark.read.text(path).select(key.alias("key"), F.col("value").alias("document")).select("key.*", "document")
 
 
 def delete_items_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The items left after removing those named by the delete requests."""
-    items = _items(spark, tables_dir)
-    left = im.remaining_items(items, read(spark, tables_dir, "item_deletes"))
-    return left.select("identifier", "media_url", "id")
+    """The items left after removing those named by the delete requests from the published
+    item table, as its readers see them then."""
+    target = scratch_path(spark, "item-deletes")
+    refresh_items(spark, snapshot(spark, tables_dir), target)
+    apply_item_deletes(spark, target, read(spark, tables_dir, "item_deletes"))
+    return read_table(spark, target, "items").select("identifier", "media_url", "id")
 
 
 def item_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -188,6 +188,7 @@ STAR_DIMENSIONS = ("dim_media", "dim_media_resources", "dim_physical_desc", "dim
                    "dim_setname", "dim_creditline", "dim_notes", "dim_invty_desc")
 
 # Storage layout of the fact: distribution key and sort keys.
+FACT_BUCKETS = 16  # raise with the data, to keep a bucket under about a gigabyte
 FACT_DIST_KEY = "id"
 FACT_SORT_KEYS = ("main_id", "invty_desc_id", "notes_id")
 
