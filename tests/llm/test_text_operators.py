@@ -160,6 +160,23 @@ def test_main_text_survives_names_that_sound_like_furniture():
     assert extract(f"<body>{ad}<article><h1>Brief</h1></article>") == "Brief"
 
 
+def test_main_text_leaves_furniture_out_at_any_length():
+    story, other = paragraphs("Story", 3), marked_up(paragraphs("Other", 10))
+    article, whole = f"<article>{marked_up(story)}</article>", "\n".join(story)
+    assert extract(f"{article}<form>{other}</form><div class='comments-area'>{other}</div>") == whole
+    assert extract(f"<article>{marked_up(story)}<section class='reader-comments'>{other}</section></article>") == whole
+    for name in ("cookie-notice", "sidebar"):
+        assert extract(f"<body><div>{marked_up(story)}</div><div class='{name}'>{other}</div></body>") == whole
+    # Where nothing else is running text, it is the text.
+    assert extract(f"<body><div class='sidebar'>{marked_up(story)}</div></body>") == whole
+
+
+@pytest.mark.parametrize("clutter", ["<div>" * 5000, "<b>" * 8000, "</i>" * 20000, "<b><p>" * 8000])
+def test_deeply_nested_and_unclosed_pages(clutter):
+    story = paragraphs("Story", 3)
+    assert extract(clutter + marked_up(story)) == "\n".join(story)
+
+
 def test_main_text_keeps_short_sections_beside_long_ones():
     long, short = paragraphs("Long", 20), paragraphs("Short", 2)
     whole = "\n".join(long + short)

@@ -3,15 +3,17 @@
 Every block of running text earns points for its length and its commas and passes them to
 the elements around it, less to those further out. An element's score is discounted by the
 share of its text that is link text. The best element is kept, and around it all other
-running text with few links, however short beside the best; navigation, adverts, reader comments and the like are
-recognised by element name, role, class or id and never count. A class or id is only a hint:
-headings and paragraphs stay whatever they are called, and so does a container or form that
-holds most of the page's text.
+running text with few links, however short beside the best. Navigation, adverts, reader
+comments and the like are recognised by element name, role, class or id and left out at any
+length. Headings and paragraphs stay whatever they are called; a form stays only around the
+best container; and where nothing else on the page is running text, the fullest of these
+elements is taken for it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from html.parser import HTMLParser
 
@@ -38,12 +40,14 @@ FURNITURE = frozenset("""ad ads adbox advert advertisement adverts alert banner
     comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice
     notices overlay pager pagination popup promo promoted promotion reader-comments related respond share sharing
     sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split())
-COMMENT_SECTIONS = frozenset("comments comment-list commentlist disqus_thread respond".split())
+# Words of a class or id that mark the text itself; and beginnings that tell of its layout.
+CONTENT = frozenset("article body content entry main page post story text wrapper".split())
+LAYOUT = ("has-", "no-", "with-", "without-")
 FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
-# How surely an element's name marks it as furniture; see ``_left_out``.
-HINTED, NAMED, COMMENTS = 1, 2, 3
+FORM, NAMED = 1, 2    # why an element may be furniture; see ``_left_out``
+FAR = 2.0 ** 60       # share of a block's points below which they no longer count
 SHORT_BLOCK = 25      # shorter blocks earn no points
 MOST_LINKS = 0.5      # share of link text from which text beside the best element is left out
 
@@ -55,7 +59,11 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.dropped, self.doubts = ["#page"], [-1], [False], [0]
+        # Of every element: the innermost block around it, and whether it is inside a link, an
+        # article, or an element that may have any name.
+        self.block, self.in_link, self.in_article, self.is_free = [0], [False], [False], [False]
         self.open = [0]
+        self.open_tags, self.open_blocks = Counter(), []
         self.blocks: list[tuple[int, list[tuple[int, str, bool]]]] = []
         self.fresh = True
 
@@ -67,12 +75,26 @@ class _Tree(HTMLParser):
             if tag == "br":
                 self.handle_data(" ")
             return
-        inside = self.dropped[self.open[-1]]
-        self.tags.append(tag)
-        self.parents.append(self.open[-1])
-        self.dropped.append(inside or self._is_furniture(tag, dict(attrs)))
+        parent, element = self.open[-1], len(self.tags)
+        self.dropped.append(self.dropped[parent] or self._is_furniture(tag, dict(attrs)))
         self.doubts.append(self._doubt(tag, dict(attrs)))
-        self.open.append(len(self.tags) - 1)
+        self.tags.append(tag)
+        self.parents.append(parent)
+        self.block.append(element if tag in BLOCKS else self.block[parent])
+        self.in_link.append(self.in_link[parent] or tag == "a")
+        self.in_article.append(self.in_article[parent] or tag == "article")
+        self.is_free.append(self.is_free[parent] or tag in NAMED_FREELY)
+        if tag in BLOCKS or tag == "head":
+            self.open_blocks.append(len(self.open))
+        self.open.append(element)
+        self.open_tags[tag] += 1
+
+    def _close(self, depth: int) -> None:
+        """End the open element at ``depth`` and all inside it."""
+        self.open_tags.subtract(self.tags[e] for e in self.open[depth:])
+        del self.open[depth:]
+        while self.open_blocks and self.open_blocks[-1] >= depth:
+            self.open_blocks.pop()
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -80,70 +102,67 @@ class _Tree(HTMLParser):
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.fresh = True
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.tags[self.open[depth]] == tag:
-                del self.open[depth:]
-                return
+        if self.open_tags[tag] > 0:
+            self._close(next(d for d in range(len(self.open) - 1, 0, -1) if self.tags[self.open[d]] == tag))
 
     def handle_data(self, data):
         element = self.open[-1]
         if self.dropped[element]:
             return
         if self.fresh or not self.blocks:
-            while self.tags[element] not in BLOCKS and element:
-                element = self.parents[element]
-            self.blocks.append((element, []))
+            self.blocks.append((self.block[element], []))
             self.fresh = False
-        self.blocks[-1][1].append((self.open[-1], data, any(self.tags[e] == "a" for e in self.open)))
+        self.blocks[-1][1].append((element, data, self.in_link[element]))
 
     def _imply_ends(self, tag: str) -> None:
         ended, scope = CLOSED_BY.get(tag, (set(), set()))
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in reversed(self.open_blocks):
             name = self.tags[self.open[depth]]
             if name in ("p", "head") or name in ended:
-                del self.open[depth:]
+                self._close(depth)
                 return
             if name in scope or name in BLOCKS and not ended:
                 return
 
     def _is_furniture(self, tag: str, attrs: dict) -> bool:
-        if tag in DROPPED or tag == "header" and not self._within_article():
+        if tag in DROPPED or tag == "header" and not self.in_article[self.open[-1]]:
             return True
         if tag in ("html", "body", "article", "main"):
             return False
         return (attrs.get("role") or "").lower() in FURNITURE_ROLES or "hidden" in attrs
 
     def _doubt(self, tag: str, attrs: dict) -> int:
-        if tag in NAMED_FREELY or any(self.tags[e] in NAMED_FREELY for e in self.open):
+        if tag in NAMED_FREELY or self.is_free[self.open[-1]]:
             return 0
-        if tag in ("html", "body", "article", "main") and (attrs.get("class") or "").lower() not in FURNITURE:
+        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split()
+        if tag in ("html", "body", "article", "main") and not (len(names) == 1 and names[0].lower() in FURNITURE):
             return 0
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        whole = set(names.lower().split())
-        if whole & COMMENT_SECTIONS:
-            return COMMENTS
-        if whole & FURNITURE and not self._within_article():
+        parts = [{part.lower() for part in _NAME_PARTS.findall(name)} for name in names
+                 if not name.lower().startswith(LAYOUT)]
+        is_content = any(p & CONTENT and not p & FURNITURE for p in parts)
+        if not is_content and any(p & FURNITURE for p in parts):
             return NAMED
-        return HINTED if tag == "form" or any(part.lower() in FURNITURE for part in _NAME_PARTS.findall(names)) else 0
-
-    def _within_article(self) -> bool:
-        return any(self.tags[e] == "article" for e in self.open)
+        return FORM if tag == "form" else 0
 
 
 def _left_out(tree: _Tree) -> list[bool]:
     """Which elements are furniture by their name, or lie in one that is.
 
-    A doubtful element is left out if it holds no more than half of the text. Sections of
-    reader comments are left out at any length, and so are containers named after furniture
-    beside an article that the page declares. If no text remained, the fullest stay.
+    What is named like furniture is left out at any length. A form is left out unless the
+    fullest container lies inside it: forms around a whole page are common. If no running
+    text remained, the fullest of these elements stay.
     """
     count, parents, doubts = len(tree.tags), tree.parents, tree.doubts
     if not any(doubts):
         return [False] * count
-    chars = [0] * count
-    for _, parts in tree.blocks:
-        for element, data, in_link in parts:
-            chars[element] += 0 if in_link else len(data.strip())
+    own, held = [0] * count, [0] * count  # running text of a container itself, and with all inside
+    for element, parts in tree.blocks:
+        length = sum(len(data.strip()) for _, data, in_link in parts if not in_link)
+        if length >= SHORT_BLOCK and not tree.tags[element].startswith("h"):
+            own[parents[element] if tree.tags[element] in TEXTUAL or tree.tags[element] == "li" else element] += length
+    held = list(own)
+    for element in range(count - 1, 0, -1):
+        held[parents[element]] += held[element]
 
     def inherited(holds: Callable[[int], bool]) -> list[bool]:
         found = [holds(0)]
@@ -151,23 +170,23 @@ def _left_out(tree: _Tree) -> list[bool]:
             found.append(found[parents[element]] or holds(element))
         return found
 
-    def summed(own: list[int]) -> list[int]:
-        held = list(own)
-        for element in range(count - 1, 0, -1):
-            held[parents[element]] += held[element]
-        return held
-
-    doubtful, in_article = inherited(lambda e: doubts[e] > 0), inherited(lambda e: tree.tags[e] == "article")
-    declared = any(n and a and not d for n, a, d in zip(chars, in_article, doubtful))
-    sure = inherited(lambda e: doubts[e] >= (NAMED if declared else COMMENTS))
-    held = summed([0 if s else n for n, s in zip(chars, sure)])
-    out = inherited(lambda e: sure[e] or doubts[e] > 0 and 2 * held[e] <= held[0])
-    whole = summed(chars)
-    for least in sorted({whole[e] for e in range(count) if doubts[e]}, reverse=True):
-        if any(n and not o for n, o in zip(chars, out)):
-            break
-        out = inherited(lambda e: doubts[e] > 0 and whole[e] < least)
-    return out
+    named = inherited(lambda e: doubts[e] == NAMED)
+    # A declared article counts with any text, however short.
+    has_text = any(own[e] and not named[e] for e in range(count)) or any(
+        tree.in_article[e] and not named[e] and data.strip() for _, parts in tree.blocks for e, data, _ in parts)
+    if held[0] and not has_text:
+        fullest = max((e for e in range(count) if doubts[e] == NAMED), key=held.__getitem__)
+        named = inherited(lambda e: doubts[e] == NAMED and held[e] < held[fullest])
+    # The fullest container that is no form itself, in a declared article if there is one.
+    open_to = [e for e in range(count) if own[e] and not named[e] and doubts[e] != FORM]
+    best = max(open_to, key=lambda e: (tree.in_article[e], own[e]), default=-1)
+    around = set()
+    while best >= 0:
+        around.add(best)
+        best = parents[best]
+    if not around:
+        return named
+    return inherited(lambda e: named[e] or doubts[e] == FORM and e not in around)
 
 
 def extract(html: str | None) -> str:
@@ -194,8 +213,8 @@ def extract(html: str | None) -> str:
             earned = 1.0 + text.count(",") + min(len(text) / 100, 3.0)
             # A paragraph's points go to what contains it; loose text counts for its own element.
             holder = tree.parents[element] if tree.tags[element] in TEXTUAL or tree.tags[element] == "li" else element
-            share = 1
-            while holder >= 0:
+            share = 1.0
+            while holder >= 0 and share < FAR:
                 points[holder] += earned / share
                 holder, share = tree.parents[holder], share * 2
     for element in range(count - 1, 0, -1):

@@ -186,6 +186,18 @@ def mask_secrets(text: str | Column, spans: str | Column) -> Column:
     return masked(*as_column)
 
 
+def without_secrets(text: str | Column, rules: Sequence[Rule] = RULES) -> Column:
+    """The text as ``mask_secrets`` leaves it, found and masked in one pass."""
+    scan = scanner(tuple(rules))
+
+    @F.pandas_udf("string")
+    def cleaned(texts: pd.Series) -> pd.Series:
+        return pd.Series([_masked(t, [{"kind": k, "start": s, "end": e} for k, s, e in text_spans(t, scan)] if t else ())
+                          for t in texts], dtype=object)
+
+    return cleaned(F.col(text) if isinstance(text, str) else text)
+
+
 def _masked(text: str | None, spans) -> str | None:
     if text is None or spans is None or len(spans) == 0:
         return text

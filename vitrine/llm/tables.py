@@ -56,6 +56,18 @@ def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on hand texts to this session's Python tasks in portions of 500 rows or 4 MB,
+    and write Parquet files in row groups of 16 MB.
+
+    For jobs of several steps, whose Python processes live on between them and keep the memory
+    of the largest portion they ever had.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    spark.conf.set("parquet.block.size", str(16 << 20))
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Write ``df`` to the folder all executors share and go on from the files.
 
