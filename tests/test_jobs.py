@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from vitrine.models import items as im
 from vitrine.models import normalized as nm
+from vitrine.models.star import fact_artifact
 from vitrine.plans.items import refresh_items
 from vitrine.plans.normalized import refresh_normalized
 from vitrine.plans.star import refresh_star, refresh_star_wide
 from vitrine.schemas import FACT_BUCKETS, FACT_DIST_KEY, FACT_SORT_KEYS, ITEM_SCHEMA, STAR_SPECS
-from vitrine.sources.tables import open_bucketed, published_paths, read_table, scan_items
+from vitrine.sources.tables import open_bucketed, published_paths, read_table, scan_items, write_bucketed
 
 
 @pytest.fixture(scope="module")
@@ -110,9 +111,8 @@ def test_item_deletes_publish_a_new_version(spark, recs, scratch):
 
 
 def test_joins_and_filters_use_the_buckets_of_the_fact(spark, recs, scratch):
-    refresh_star(spark, recs, scratch)
-    fact = open_bucketed(spark, published_paths(spark, scratch)["fact_artifact"], "fact_by_id", FACT_DIST_KEY,
-                         FACT_SORT_KEYS, FACT_BUCKETS)
+    path = write_bucketed(fact_artifact(recs), f"{scratch}/fact", FACT_DIST_KEY, FACT_SORT_KEYS, FACT_BUCKETS)
+    fact = open_bucketed(spark, path, "fact_by_id", FACT_DIST_KEY, FACT_SORT_KEYS, FACT_BUCKETS)
     assert fact.count() == 16
 
     def plan(df):
