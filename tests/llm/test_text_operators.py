@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import re
 
 import pytest
@@ -84,6 +85,30 @@ def test_cutting_long_texts_leaves_their_tokens_alone(rank_path, monkeypatch):
     assert whole[1] == whole[2] == []
 
 
+def test_halved_texts_have_the_pieces_of_the_whole(rank_path, monkeypatch):
+    tree = BytePairEncoder(read_ranks(rank_path))
+    joins, join = [], tree.join_pieces
+    monkeypatch.setattr(tree, "join_pieces", lambda left, right: joins.append(1) or join(left, right))
+    tree.encode("An ordinary text of ordinary length. " * 60)
+    assert joins
+    monkeypatch.setattr(byte_bpe, "LEAF_CHARS", 5)
+    parts = ["'", "'re", "r", "e", "l", " ", "  ", "\n", "\t", "word", "1", "12", "!", "=", "é", "漢"]
+    draw = random.Random(5)
+    for _ in range(5000):
+        text = "".join(draw.choices(parts, k=draw.randrange(60)))
+        assert tree.pieces(text) == tree.any_pieces(text)
+
+
+@pytest.mark.parametrize("run", ["=", "abc", " ", "-=+", "漢"])
+def test_very_long_pieces_take_seconds(rank_path, run):
+    ranks, text = read_ranks(rank_path), run * (200_000 // len(run))
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tree, start = BytePairEncoder(ranks), time.monotonic()
+    ids = tree.encode(text)
+    assert time.monotonic() - start < 30  # merging in one go, pair by pair, would take many minutes
+    assert ids == plain.encode_ordinary(text) and tree.decode(ids) == text.encode()
+
+
 def test_one_pass_gives_the_ids_and_bytes_of_the_two_steps(spark, rank_path):
     texts = [None, "", "plain text", "naïve 😀 text"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string")

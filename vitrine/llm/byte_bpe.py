@@ -1,16 +1,21 @@
 """Byte-level BPE encoding and decoding by tree reduction.
 
-A text is cut into pieces by the tokenizer's split pattern and every piece is encoded on
-its own. Token sequences form a monoid: the encodings of two neighbouring byte strings
-join to the encoding of their concatenation. A long piece is therefore halved until the
-parts are short, and neighbours are joined on the way back up.
-
-Joining re-encodes a window of tokens around the seam and widens it until the tokens at
-its two edges come out unchanged and each still stands beside its outer neighbour. That
-is proof enough: a sequence of tokens is the encoding of its bytes exactly when every two
-neighbours are the encoding of theirs, and all pairs outside the window are untouched.
-
-Decoding is a fold of the same tree: bytes of the halves, concatenated.
+Encodings form a monoid: those of two neighbouring strings join to that of their
+concatenation. So a text is halved until the parts are short, and neighbours are joined on
+the way back up. A join works anew on a window around the seam and widens it until what
+lies outside provably stays.
+
+The tokenizer's split pattern cuts a text into pieces that are encoded one by one, so the
+tree has two storeys:
+
+* Texts: the halves' pieces are split anew around the seam, until a piece begins where one
+  of the right half began. From there on the pattern sees what it saw before.
+* Pieces too long to merge at once: tokens around the seam are merged anew, until those at
+  the window's two edges come out unchanged and still stand beside their outer neighbours.
+  A sequence of tokens is the encoding of its bytes exactly when every two neighbours are
+  the encoding of theirs, and all pairs outside the window are untouched.
+
+Decoding concatenates the bytes of the halves, up the same kind of tree.
 """
 
 from __future__ import annotations
@@ -19,7 +24,8 @@ import base64
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from heapq import heapify, heappop, heappush
+from itertools import accumulate, batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -38,12 +44,17 @@ ASCII_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z
 # Before a single blank between two words the pattern always starts a new piece, whatever
 # went before, so a long text can be cut there.
 _SEAM = re.compile(r"\S(?= \S)")
-STRETCH = 1_000_000   # characters that are encoded together; longer texts are cut at the next seam
+STRETCH = 1 << 18      # characters that are encoded together; longer texts are cut at the next seam
 
-LEAF_BYTES = 32       # pieces up to this length are merged directly
-WINDOW_TOKENS = 4     # tokens on each side of a seam that are re-encoded first
-REMEMBERED = 500_000  # pieces whose encoding a process keeps
-UNRANKED = 1 << 62    # stands for the rank of a pair that is no token
+LEAF_CHARS = 1 << 10   # texts up to this length are split into pieces at once
+READ_ON = 3            # characters by which the pattern may look beyond the end of a piece
+LEAF_BYTES = 32        # pieces up to this length are merged at once
+LEAF_TOKENS = 1 << 10  # tokens that are decoded at once
+WINDOW = 4             # pieces or tokens beside a seam that are encoded anew first
+TOGETHER = 1 << 13     # short pieces that are merged side by side
+REMEMBERED = 48 << 20  # bytes that a process spends on encodings of known pieces
+ENTRY_BYTES = 200      # what remembering a piece takes beside its characters and ids
+UNRANKED = 1 << 62     # stands for the rank of a pair that is no token
 
 
 class BytePairEncoder:
@@ -56,6 +67,7 @@ class BytePairEncoder:
         self.ascii_pieces = re.compile(ASCII_PATTERN).findall
         self.leaf_bytes = max(leaf_bytes, 1)
         self.known: dict[str, bytes] = {}  # a piece's ids as the bytes of an int32 array
+        self.known_bytes = 0
         pairs = sorted((ranks[token[:at]] << 32 | ranks[token[at:]], rank) for token, rank in ranks.items()
                        for at in range(1, len(token)) if token[:at] in ranks and token[at:] in ranks)
         self.pairs, self.merged = np.array([*pairs, (UNRANKED, UNRANKED)]).T.copy()
@@ -80,17 +92,43 @@ class BytePairEncoder:
                     if pieces:
                         ids[owner].append(np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32))
                 waiting, characters = [], 0
-                if len(self.known) > REMEMBERED:
+                if self.known_bytes > REMEMBERED:
                     self.known.clear()
+                    self.known_bytes = 0
         return [np.concatenate(parts) for parts in ids]
 
     def pieces(self, text: str) -> list[str]:
-        """The matches of the split pattern."""
+        """The matches of the split pattern: those of the text's halves, joined."""
+        if len(text) <= LEAF_CHARS:
+            return self.split(text)
+        middle = len(text) // 2
+        return self.join_pieces(self.pieces(text[:middle]), self.pieces(text[middle:]))
+
+    def split(self, text: str) -> list[str]:
         return self.ascii_pieces(text) if text.isascii() else self.any_pieces(text)
 
+    def join_pieces(self, left: list[str], right: list[str]) -> list[str]:
+        """The pieces of two neighbours' concatenated text, from their pieces."""
+        before = ""
+        while left and len(before) < READ_ON:
+            before = left.pop() + before
+        width = WINDOW
+        while True:
+            window = self.split(before + "".join(right[:width]))
+            if width >= len(right):
+                return left + window
+            # Where pieces of the right half begin, as far as the window's end has no say in them.
+            ends = list(accumulate(map(len, right[:width]), initial=len(before)))
+            starts = {end: at for at, end in enumerate(ends) if end <= ends[-1] - READ_ON}
+            for at, end in enumerate(accumulate(map(len, window)), 1):
+                if end in starts:
+                    return left + window[:at] + right[starts[end]:]
+            width *= 2
+
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode pieces and remember the results: short ones together, long ones by halves."""
         by_width: dict[int, dict[str, bytes]] = {}
+        pieces = list(pieces)
         for piece in pieces:
             raw = piece.encode("utf-8", "replace")
             if raw in self.ranks:
@@ -100,11 +138,13 @@ class BytePairEncoder:
             else:
                 by_width.setdefault(-(-len(raw) // 8) * 8, {})[piece] = raw
         for width, group in by_width.items():
-            ids, ends = self.merge_all(list(group.values()), width)
-            start, raw_ids = 0, ids.tobytes()
-            for piece, end in zip(group, (ends * ids.itemsize).tolist()):
-                self.known[piece] = raw_ids[start:end]
-                start = end
+            for part in batched(group.items(), TOGETHER):
+                ids, ends = self.merge_all([raw for _, raw in part], width)
+                start, raw_ids = 0, ids.tobytes()
+                for (piece, _), end in zip(part, (ends * ids.itemsize).tolist()):
+                    self.known[piece] = raw_ids[start:end]
+                    start = end
+        self.known_bytes += sum(ENTRY_BYTES + len(piece) + len(self.known[piece]) for piece in pieces)
 
     def merge_all(self, pieces: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
         """``merge`` for many pieces of at most ``width`` bytes at once, a row for each:
@@ -146,36 +186,42 @@ class BytePairEncoder:
         return np.where(self.pairs[at] == keys, self.merged[at], UNRANKED)
 
     def encode_piece(self, piece: bytes) -> list[int]:
-        """Encode one piece: halve it, encode the halves, join them."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
+        """Encode one piece: cut it in two, encode both parts, join them.
+
+        The left part's length is a power of two. So in a long run of one character the
+        tokens end at the seams, and joining them changes nothing.
+        """
         if len(piece) <= self.leaf_bytes:
             return self.merge(piece)
-        middle = len(piece) // 2
+        middle = 1 << (len(piece) - 1).bit_length() - 1
         return self.join(self.encode_piece(piece[:middle]), self.encode_piece(piece[middle:]))
 
     def merge(self, piece: bytes) -> list[int]:
         """Merge the pair of lowest rank, leftmost first, until no pair has a rank."""
-        rank_of = self.ranks.get
-        parts = [piece[i:i + 1] for i in range(len(piece))]
-        pairs = [rank_of(piece[i:i + 2], UNRANKED) for i in range(len(piece) - 1)]
+        size, rank_of = len(piece), self.ranks.get
+        # Where the token that starts at a place ends, and where the one before it starts. A
+        # place where no token starts any more has the end of the piece, whose own entry is -1.
+        ends, before = [*range(1, size + 1), -1], list(range(-1, size))
+        pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at:at + 2])) is not None]
+        heapify(pairs)
         while pairs:
-            lowest = min(pairs)
-            if lowest == UNRANKED:
-                break
-            at = pairs.index(lowest)
-            merged = parts[at] + parts.pop(at + 1)
-            parts[at] = merged
-            del pairs[at]
-            if at:
-                pairs[at - 1] = rank_of(parts[at - 1] + merged, UNRANKED)
-            if at < len(pairs):
-                pairs[at] = rank_of(merged + parts[at + 1], UNRANKED)
-        return [self.ranks[part] for part in parts]
+            _, start, end = heappop(pairs)
+            middle = ends[start]
+            if ends[middle] != end:
+                continue  # one of the two has been merged since
+            ends[start], ends[middle], before[end] = end, size, start
+            for a, b in ((before[start], end), (start, ends[end])):
+                if a >= 0 and b >= 0 and (rank := rank_of(piece[a:b])) is not None:
+                    heappush(pairs, (rank, a, b))
+        ids, start = [], 0
+        while start < size:
+            ids.append(self.ranks[piece[start:ends[start]]])
+            start = ends[start]
+        return ids
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
         """The encoding of two neighbours' concatenated bytes, from their encodings."""
-        width = WINDOW_TOKENS
+        width = WINDOW
         while True:
             a, b = max(len(left) - width, 0), min(width, len(right))
             window = self.merge(self.decode(left[a:]) + self.decode(right[:b]))
@@ -190,8 +236,11 @@ class BytePairEncoder:
         return was == now and self.merge(self.decode(pair)) == pair
 
     def decode(self, ids) -> bytes:
-        """The bytes of a token sequence, concatenated."""
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+        """The bytes of a token sequence: those of its halves, concatenated."""
+        if len(ids) <= LEAF_TOKENS:
+            return b"".join(map(self.bytes_of.__getitem__, ids))
+        middle = len(ids) // 2
+        return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
 def stretches(text: str) -> Iterator[str]:
