@@ -93,6 +93,18 @@ def materialize(df: DataFrame, label: str = "indexed") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def slots_taken() -> dict[str, Column]:
+    """How many positions or slots a record takes, by the column that holds its first one."""
+    return {"main_id": F.lit(1), **{name: list_slots(F.col(leaf)) for name, leaf in _SIZE_LEAF.items()},
+            "resource_start": record_resource_slots()}
+
+
+def slot_ends(indexed: DataFrame) -> dict[str, int]:
+    """The first free position and slots after indexed records; 0 without records."""
+    return indexed.agg(*[F.coalesce(F.max(F.col(name) + taken), F.lit(0)).alias(name)
+                         for name, taken in slots_taken().items()]).first().asDict()
+
+
 def index_records(records: DataFrame, order: Sequence[str] = (FILE_COL, ROW_COL),
                   block: Sequence[Column] | None = None,
                   block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -102,10 +114,6 @@ def index_records(records: DataFrame, order: Sequence[str] = (FILE_COL, ROW_COL)
     are (file, row // block_rows), so each holds at most ``block_rows`` records; pass
     ``block`` for another bounded grouping that is monotone in ``order``.
     """
-    counts: dict[str, Column] = {"main_id": F.lit(1)}
-    for name, leaf in _SIZE_LEAF.items():
-        counts[name] = list_slots(F.col(leaf))
-    counts["resource_start"] = record_resource_slots()
     if block is None:
         block = [F.col(order[0]), F.floor(F.col(order[-1]) / F.lit(block_rows))]
-    return prefix_offsets(records, list(order), block, counts)
+    return prefix_offsets(records, list(order), block, slots_taken())

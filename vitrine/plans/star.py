@@ -26,20 +26,23 @@ from vitrine.sources.tables import (
 )
 
 STAR_TABLES = (*STAR_DIMENSIONS, "fact_artifact")
+LOADED_RECORDS = "loaded_records"  # published beside the tables: what they were built from, for updates
 
 
 def refresh_star(spark: SparkSession, records: DataFrame, target: str, keep_main_id: bool = False,
                  max_chars: int | None = star.TEXT_CHARS, width: int | None = None,
                  run_id: str | None = None, staged: DataFrame | None = None) -> DataFrame:
-    """Write the nine tables (``write_star``) and publish them together once all are written.
+    """Write the nine tables (``write_star``) and publish them together once all are written,
+    with the indexed records that ``update_star`` goes on from (unless ``staged`` brings them).
 
     Returns one row per table: ``rows`` loaded and ``overlong`` rejected.
     """
     run_id = run_id or new_run_id()
     root = target.rstrip("/")
-    staged = stage_indexed(spark, records, f"{root}/_staging/run={run_id}/indexed", staged)
+    loaded = {} if staged is not None else {LOADED_RECORDS: version_path(root, LOADED_RECORDS, run_id)}
+    staged = stage_indexed(spark, records, loaded.get(LOADED_RECORDS), staged)
     paths, rejected = write_star(staged, root, run_id, keep_main_id, max_chars, width)
-    publish(spark, root, run_id, paths)
+    publish(spark, root, run_id, paths | loaded)
     return star_report(spark, paths, rejected)
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.models import links
 from vitrine.models import normalized as nm
 from vitrine.models.indexed import FILE_COL, ROW_COL, START_COLUMNS, index_records, materialize
+from vitrine.models.search import search_index
 from vitrine.operators.nested import flatten_struct
 from vitrine.operators.profiling import approx_distinct_counts, distinct_counts
 from vitrine.operators.relational import preview
@@ -84,3 +86,13 @@ def unit_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = snapshot(spark, tables_dir).filter(F.col("unitCode").isNotNull())
     return recs.groupBy(F.upper(F.trim("unitCode")).alias("unit_code"),
                         F.col("unitCode").alias("spelling")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def catalogue_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of titles, notes and names, with their ranking weight per object."""
+    return search_index(snapshot(spark, tables_dir))
+
+
+def linked_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects tied together by a shared inventory number or medium, for review."""
+    return links.linked_objects(snapshot(spark, tables_dir))
