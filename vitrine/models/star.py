@@ -316,24 +316,13 @@ FANOUT_STEPS = (
 )
 
 
-def fact_fanout(records: DataFrame, indexed: DataFrame | None = None) -> DataFrame:
+def fact_fanout(records: DataFrame) -> DataFrame:
     """Rows of each dimension and of each step of the fact's join chain, without
     running the joins: a step's rows are the sum over records of the product of its
     inputs' per-record counts. Counts are taken in place per record (array sizes), so
-    this is one pass with no shuffle beyond the indexing."""
-    idx = _idx(records, indexed)
-    inv_ok = F.col("title").isNotNull()
-    for c in _inventory_columns()[1:]:
-        inv_ok = inv_ok & c.isNotNull()
-    per = {
-        "dim_media": F.size(_kept_ids(MEDIA, "media_start", _complete_medium)),
-        "dim_media_resources": F.size(_kept_resource_ids()),
-        **{name: F.size(_kept_ids(spec[0], spec[1], _complete_entry))
-           for name, spec in LABELLED_DIMS.items()},
-        "dim_invty_desc": F.when(inv_ok, 1).otherwise(0),
-        "fact": F.lit(1),
-    }
-    counts = idx.select(*[c.cast("bigint").alias(n) for n, c in per.items()])
+    this is one pass over the records, which need no numbers for it."""
+    counts = records.select(*[n.alias(name) for name, n in _sizes(kept_rows()).items()],
+                            F.lit(1).cast("bigint").alias("fact"))
     for step, (a, b) in FANOUT_STEPS:
         counts = counts.withColumn(step, F.col(a) * F.col(b))
     names = [*STAR_DIMENSIONS, "fact", *[s for s, _ in FANOUT_STEPS]]

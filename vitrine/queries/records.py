@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions import first_content
 from vitrine.models import links
 from vitrine.models import normalized as nm
 from vitrine.models.indexed import FILE_COL, ROW_COL, START_COLUMNS, index_records, materialize
 from vitrine.models.search import search_index
+from vitrine.models.star import kept_rows
 from vitrine.operators.nested import flatten_struct
 from vitrine.operators.profiling import approx_distinct_counts, distinct_counts
 from vitrine.operators.relational import preview
 from vitrine.queries import snapshot
-from vitrine.schemas import RECORD_COLUMNS
+from vitrine.schemas import FT, RECORD_COLUMNS
 
 KEY_CANDIDATES = ("id", "hash", "docSignature")
 
@@ -60,8 +62,10 @@ def approx_record_key_distinct_counts(spark: SparkSession, tables_dir: str) -> D
 
 def history_type_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct labels of the kept name entries, with the history rows holding each."""
-    return nm.history(snapshot(spark, tables_dir)).groupBy("type").agg(
-        F.count(F.lit(1)).alias("rows"))
+    # History keeps the complete entries of records with an inventory number.
+    numbered = snapshot(spark, tables_dir).filter(first_content(f"{FT}.identifier").isNotNull())
+    entries = numbered.select(F.explode(kept_rows()["dim_manufacturer"]).alias("entry"))
+    return entries.groupBy(F.col("entry.label").alias("type")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
