@@ -26,7 +26,7 @@ from vitrine.sources.tables import (
 )
 
 STAR_TABLES = (*STAR_DIMENSIONS, "fact_artifact")
-LOADED_RECORDS = "loaded_records"  # published beside the tables: what they were built from, for updates
+LOADED_RECORDS = "_records"  # listed beside the published tables: the records they were built from
 
 
 def refresh_star(spark: SparkSession, records: DataFrame, target: str, keep_main_id: bool = False,
@@ -39,10 +39,11 @@ def refresh_star(spark: SparkSession, records: DataFrame, target: str, keep_main
     """
     run_id = run_id or new_run_id()
     root = target.rstrip("/")
-    loaded = {} if staged is not None else {LOADED_RECORDS: version_path(root, LOADED_RECORDS, run_id)}
-    staged = stage_indexed(spark, records, loaded.get(LOADED_RECORDS), staged)
+    path = version_path(root, LOADED_RECORDS, run_id)
+    loaded = [] if staged is not None else [(LOADED_RECORDS, path, run_id)]
+    staged = stage_indexed(spark, records, path, staged)
     paths, rejected = write_star(staged, root, run_id, keep_main_id, max_chars, width)
-    publish(spark, root, run_id, paths | loaded)
+    publish(spark, root, run_id, paths, loaded)
     return star_report(spark, paths, rejected)
 
 

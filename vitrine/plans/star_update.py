@@ -47,5 +47,5 @@ def update_star(spark: SparkSession, lines: DataFrame, target: str, run_id: str
         return False
     path = write_version(replace_records(loaded, delivery, taken), version_path(root, LOADED_RECORDS, run_id))
     tables, _ = write_star(spark.read.parquet(path), root, run_id)
-    publish(spark, root, run_id, {**tables, LOADED_RECORDS: path})
+    publish(spark, root, run_id, tables, [(LOADED_RECORDS, path, run_id)])
     return True
