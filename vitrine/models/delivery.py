@@ -3,8 +3,8 @@
 Per id the *version* of a side is its row with the greatest ``lastTimeUpdated`` (a
 null is older than any value); ties go to the later storage position. Versions are
 found from narrow columns with a map-side-combined ``max`` over a struct, so an id
-repeated in a third of all rows costs one partial row per task, and whole records move
-only once their places are known.
+repeated in a third of all rows costs one partial row per task. Whole records are then
+picked where they are read (``rows_at``); none travels to be compared.
 """
 
 from __future__ import annotations
@@ -37,6 +37,24 @@ def compare_versions(snapshot: DataFrame, delivery: DataFrame, how: str = "full"
                            .when(not_older, "newer").otherwise("late"))
 
 
+def rows_at(records: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``records`` whose storage position (``_file``, ``_row``) is one of ``places``.
+
+    Every task gets the positions as bitmaps, one bit for a row of a file (a megabyte for eight
+    million rows), so that whole records need no shuffle to find out which of them are wanted.
+    """
+    bucket, bit = F.bitmap_bucket_number(ROW_COL), F.bitmap_bit_position(ROW_COL)
+    wanted = (places.select(FILE_COL, bucket.alias("_bucket"), bit.alias("_bit")).repartition(FILE_COL, "_bucket")
+              .groupBy(FILE_COL, "_bucket")
+              .agg(F.bitmap_construct_agg("_bit").alias("_bits"), F.max("_bit").alias("_last"))
+              .select(FILE_COL, "_bucket", F.expr("substring(_bits, 1, int(_last div 8) + 1)").alias("_bits")))
+    byte = F.conv(F.hex(F.expr("substring(_bits, int(_bit div 8) + 1, 1)")), 16, 10).cast("int")
+    return (records.withColumns({"_bucket": bucket, "_bit": bit})
+            .join(F.broadcast(wanted), [FILE_COL, "_bucket"])
+            .filter(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1)
+            .select(*records.columns))
+
+
 def record_changes(snapshot: DataFrame, delivery: DataFrame) -> DataFrame:
     """Classify each delivered id against the snapshot."""
     return compare_versions(snapshot, delivery, "left").select(
@@ -55,8 +73,7 @@ def upsert_delivery_records(snapshot: DataFrame, delivery: DataFrame) -> DataFra
     is_taken = F.coalesce(F.col("change").isin(*TAKEN), F.lit(False))
 
     def chosen(records: DataFrame, side: str, rows: DataFrame, first: str) -> DataFrame:
-        places = rows.select(f"{side}.{FILE_COL}", f"{side}.{ROW_COL}")
-        return records.join(places, [FILE_COL, ROW_COL], "left_semi").select(
+        return rows_at(records, rows.select(f"{side}.{FILE_COL}", f"{side}.{ROW_COL}")).select(
             *RECORD_COLUMNS, F.concat(F.lit(first), FILE_COL).alias(FILE_COL), ROW_COL)
 
     return (chosen(snapshot, "old", versions.filter(~is_taken), "1 ")

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from vitrine.session import ensure_checkpoint_dir
 
-# Rows per block. Large enough that the block table stays small (rows / 8,192), small
-# enough that a block of whole records sorts comfortably inside a task.
-BLOCK_ROWS = 1 << 13
+# Rows per block. Large enough that the block table stays small (rows / 2,048), small
+# enough that a window holds a block of whole records without a second sort, and that the
+# blocks of a few files spread evenly over the tasks.
+BLOCK_ROWS = 1 << 11
 
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 

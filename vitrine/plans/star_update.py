@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.models.delivery import TAKEN, compare_versions
+from vitrine.models.delivery import TAKEN, compare_versions, rows_at
 from vitrine.models.indexed import FILE_COL, ROW_COL, START_COLUMNS, index_records, slot_ends
 from vitrine.plans.star import LOADED_RECORDS, write_star
 from vitrine.schemas import RECORD_COLUMNS
@@ -21,7 +21,7 @@ def replace_records(loaded: DataFrame, delivery: DataFrame, taken: DataFrame) ->
     and line order from where the loaded ones end, so no number is ever used twice.
     """
     ends = slot_ends(loaded)
-    incoming = index_records(delivery.join(taken.drop("id"), [FILE_COL, ROW_COL], "left_semi"))
+    incoming = index_records(rows_at(delivery, taken))
     numbered = incoming.select(*RECORD_COLUMNS, *[(F.col(c) + ends[c]).alias(c) for c in START_COLUMNS])
     return loaded.join(taken, "id", "left_anti").unionByName(numbered)
 
