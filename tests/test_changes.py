@@ -8,7 +8,7 @@ import os
 
 from handmade import record, records_df, three_records
 
-from vitrine.models.items import media_items
+from vitrine.models.items import item_source, media_items
 from vitrine.operators.changes import table_changes
 from vitrine.plans.items import write_item_changes
 from vitrine.plans.landing import refresh_landing_area
@@ -79,3 +79,11 @@ def test_item_changes_are_written(spark, scratch):
     put = {(r.identifier, r.media_url): r.title for r in spark.read.json(f"{scratch}/put").collect()}
     assert put == {("A0", "u1"): "Renamed", ("A0", "u2"): "Renamed", ("A5", "u3"): "Objects 5"}
     assert [tuple(r)[:2] for r in spark.read.json(f"{scratch}/remove").collect()] == [("A0", "u3")]
+
+
+def test_items_need_no_note_texts(spark):
+    records = records_df(spark, three_records())
+    source = item_source(records)
+    assert source.schema.simpleString() == records.schema.simpleString()
+    assert "note 0.0" not in str(source.collect()) and "wood 0.0" not in str(source.collect())
+    assert sorted(map(str, media_items(source).collect())) == sorted(map(str, media_items(records).collect()))

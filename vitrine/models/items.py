@@ -14,7 +14,9 @@ the literal join-then-keep-first form.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import first_content, strip_apostrophes, to_item
@@ -22,7 +24,7 @@ from vitrine.models import normalized as nm
 from vitrine.models.indexed import index_records
 from vitrine.operators.ordinals import numeric_block, with_positions, with_row_id
 from vitrine.operators.relational import salted_join
-from vitrine.schemas import FT, ITEM_COLUMNS
+from vitrine.schemas import FREETEXT_LISTS, FT, ITEM_COLUMNS, LABELLED, RECORD_SCHEMA
 
 RECORD_FIELDS = ("id", "unitcode", "type_x", "url", "hash", "docsignature", "lasttimeupdated",
                  "title", "identifier", "credit_line", "data_source", "restriction_rights")
@@ -40,6 +42,28 @@ def _idx(records: DataFrame, indexed: DataFrame | None) -> DataFrame:
     return indexed if indexed is not None else index_records(records)
 
 
+def item_source(records: DataFrame) -> DataFrame:
+    """The records without what no item, profile or rendition shows: set names, indexed terms
+    and the texts of notes and physical descriptions (a note's is '' where it has one, since
+    only complete notes count). Lists keep their lengths, so ids stay the same.
+
+    Apply it before records are numbered, merged or written for items alone: the texts are the
+    largest part of a record.
+    """
+    def labels(name: str, content: Callable[[Column], Column]) -> Column:
+        return F.transform(f"{FT}.{name}", lambda e: F.struct(e["label"].alias("label"), content(e).alias("content")))
+
+    lists = {name: F.col(f"{FT}.{name}") for name in FREETEXT_LISTS}
+    lists["notes"] = labels("notes", lambda e: F.when(e["content"].isNotNull(), ""))
+    lists["physicalDescription"] = labels("physicalDescription", lambda e: F.lit(None).cast("string"))
+    lists["setName"] = F.lit(None).cast(LABELLED)
+    content = F.when(F.col("content").isNotNull(), F.struct(
+        F.when(F.col(FT).isNotNull(), F.struct(*[c.alias(name) for name, c in lists.items()])).alias("freetext"),
+        F.lit(None).cast(RECORD_SCHEMA["content"].dataType["indexedStructured"].dataType).alias("indexedStructured"),
+        "content.descriptiveNonRepeating"))
+    return records.withColumn("content", content)
+
+
 def record_fields(indexed: DataFrame) -> DataFrame:
     """Per record: position, inventory number and the fields an item carries."""
     return indexed.select(

@@ -37,7 +37,7 @@ def refresh_items(spark: SparkSession, records: DataFrame, target: str,
     """
     run_id = run_id or new_run_id()
     root = target.rstrip("/")
-    staged = stage_indexed(spark, records, f"{root}/_staging/run={run_id}/indexed", staged)
+    staged = stage_indexed(spark, im.item_source(records), f"{root}/_staging/run={run_id}/indexed", staged)
     items_stage = f"{root}/_staging/run={run_id}/items"
     write_version(im.media_items(staged, staged), items_stage)
     items = spark.read.parquet(items_stage)

@@ -18,7 +18,7 @@ from vitrine.sources.tables import export_documents, read_table
 
 def indexed_snapshot(spark: SparkSession, tables_dir: str):
     """The records with their ids, computed once: the item tables read them several times."""
-    return materialize(index_records(snapshot(spark, tables_dir)))
+    return materialize(index_records(im.item_source(snapshot(spark, tables_dir))))
 
 
 def _items(spark: SparkSession, tables_dir: str):
