@@ -6,6 +6,7 @@ import os
 import pytest
 from handmade import record, records_df, three_records
 
+from vitrine.models.indexed import index_records
 from vitrine.models.normalized import build_all
 from vitrine.plans import append
 from vitrine.plans.append import append_delivery
@@ -64,3 +65,15 @@ def test_query_reports_every_table(spark, data_dir):
     rows = jobs.append_delivery_to_normalized(spark, os.path.join(data_dir, "odd")).collect()
     assert {r.table_name for r in rows} == set(NORMALIZED_ORDER)
     assert all(None not in tuple(r) for r in rows) and sum(r.delivery_rows for r in rows) > 0
+
+
+def test_only_new_records_are_numbered(spark, monkeypatch):
+    numbered = []
+
+    def index(records):
+        numbered.extend(r.id for r in records.collect())
+        return index_records(records)
+
+    monkeypatch.setattr(append, "index_records", index)
+    new = append.index_new_records(records_df(spark, three_records()), records_df(spark, [record(1), record(9)], "b"))
+    assert [(r.id, r.main_id) for r in new.collect()] == [("rec-9", 3)] and numbered == ["rec-9"]

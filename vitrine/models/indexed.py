@@ -105,6 +105,13 @@ def slot_ends(indexed: DataFrame) -> dict[str, int]:
                          for name, taken in slots_taken().items()]).first().asDict()
 
 
+def slots_in_all(records: DataFrame) -> dict[str, int]:
+    """The first free position and slots after ``records`` numbered from 0, without numbering
+    them."""
+    return records.agg(*[F.coalesce(F.sum(taken), F.lit(0)).alias(name)
+                         for name, taken in slots_taken().items()]).first().asDict()
+
+
 def index_records(records: DataFrame, order: Sequence[str] = (FILE_COL, ROW_COL),
                   block: Sequence[Column] | None = None,
                   block_rows: int = BLOCK_ROWS) -> DataFrame:

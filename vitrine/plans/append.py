@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.models.delivery import compare_versions
-from vitrine.models.indexed import FILE_COL, ROW_COL, START_COLUMNS, index_records
+from vitrine.models.delivery import compare_versions, rows_at
+from vitrine.models.indexed import FILE_COL, ROW_COL, START_COLUMNS, index_records, slots_in_all
 from vitrine.plans.normalized import write_normalized
 from vitrine.schemas import NORMALIZED_ORDER, RECORD_COLUMNS
 from vitrine.sources import records as rs
@@ -26,13 +26,9 @@ def index_new_records(snapshot: DataFrame, delivery: DataFrame) -> DataFrame:
     """The delivered records whose id the ``snapshot`` lacks, each in its latest version, with
     positions and slots that count on from the snapshot's end."""
     new = compare_versions(snapshot, delivery, "left").filter(F.col("change") == "new")
-    chosen = delivery.join(new.select(f"sent.{FILE_COL}", f"sent.{ROW_COL}"), [FILE_COL, ROW_COL], "left_semi")
-
-    def placed(records: DataFrame, place: str) -> DataFrame:
-        return records.select(*RECORD_COLUMNS, F.concat(F.lit(place), FILE_COL).alias(FILE_COL), ROW_COL)
-
-    everything = index_records(placed(snapshot, "1 ").unionByName(placed(chosen, "2 ")))
-    return everything.filter(F.col(FILE_COL).startswith("2 ")).select(*RECORD_COLUMNS, *START_COLUMNS)
+    chosen = index_records(rows_at(delivery, new.select(f"sent.{FILE_COL}", f"sent.{ROW_COL}")))
+    ends = slots_in_all(snapshot)
+    return chosen.select(*RECORD_COLUMNS, *[(F.col(c) + ends[c]).alias(c) for c in START_COLUMNS])
 
 
 def append_delivery(spark: SparkSession, snapshot: DataFrame, lines: DataFrame, target: str, delivery: str,
