@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.models import star
+from vitrine.models import items, star
 from vitrine.models.indexed import index_records, materialize
-from vitrine.models.items import media_items
 from vitrine.queries import snapshot
 
 
@@ -73,4 +72,4 @@ def holdings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_model_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per record, its rows in the fact, the dimensions that keep it out, and its items."""
     indexed = materialize(index_records(snapshot(spark, tables_dir)))
-    return star.model_coverage(indexed, media_items(indexed, indexed))
+    return star.model_coverage(indexed, items.media_items(indexed, indexed))
